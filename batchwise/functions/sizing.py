@@ -1,0 +1,23 @@
+"""Size-checked broadcasts.
+
+A side is broadcast only after its row count has been measured and found
+under a bound; beyond the bound the join stays a shuffle join (sort-merge,
+with AQE skew splitting). The measured frame is cached because it is used
+twice: once to count, once in the join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Metadata frames (one row per batch, target, load or file) are broadcast only
+# below this many rows; at ~100 bytes a row this stays well under 200 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Return df with a broadcast hint when it has at most max_rows rows, else df unchanged."""
+    df = df.cache()
+    rows = df.count()
+    return F.broadcast(df) if rows <= max_rows else df
