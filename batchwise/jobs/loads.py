@@ -603,3 +603,42 @@ def adhoc_sql(spark: SparkSession, data_dir: str, statement: str | None = None,
     if statement is None:
         statement, args = DEFAULT_STATEMENT, {"since": "0001-01-01"}
     return spark.sql(statement, args=args or {})
+
+
+# Command-line analysis calls ------------------------------------------------
+
+ENTRY_SCHEMA = T.StructType([
+    T.StructField("table_text", T.StringType()),
+    T.StructField("date_text", T.StringType()),
+    T.StructField("exit_code", T.IntegerType()),
+    T.StructField("wrote_stats", T.BooleanType()),
+])
+
+
+def default_calls(feed: Feed) -> list[tuple[str, str]]:
+    """A spread of argument pairs drawn from the feed: good, empty-day, unpadded, bad date, bad table."""
+    table = default_target(feed, "date")
+    facts_days = Replay(feed).facts().where(F.col("table_name") == table).agg(F.min("date"), F.max("date")).first()
+    first, last = facts_days
+    y, m, d = (int(p) for p in first.split("-"))
+    return [
+        (table, last),
+        (table, f"{y}-{m}-{d}"),
+        (table, "1999-01-01"),
+        (table, f"{y}-02-30"),
+        (table, f"{last} "),
+        (table.upper(), last),
+        ("no_such.table", last),
+    ]
+
+
+def analyze_entry(spark: SparkSession, data_dir: str, calls: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Exit status of the analysis entry for each (table, date) call."""
+    from batchwise.cli import run_analysis
+
+    feed = Feed(spark, data_dir)
+    calls = calls if calls is not None else default_calls(feed)
+    wh = Warehouse.fresh(spark, "analyze-entry")
+    load_current_facts(wh, feed)
+    out = [(t, d, *run_analysis(spark, data_dir, t, d, wh=wh)) for t, d in calls]
+    return spark.createDataFrame(out, ENTRY_SCHEMA)

@@ -262,3 +262,16 @@ def log_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.table_total_check(*_log_files(spark, data_dir))
+
+
+def value_anomaly_model(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Fit value ranges on rows submitted up to ``cutoff`` and score the rows submitted after it."""
+    from batchwise.models import value_ranges as vr
+
+    f = Feed(spark, data_dir)
+    if cutoff is None:
+        cutoff = _default_moments(f)[1]
+    stamped = vr.with_clean_names(fd.loadable_rows(f.rows, f.batches, f.targets, any_mode=False))
+    at = F.lit(cutoff).cast("timestamp")
+    per_product, per_target = vr.fit(stamped.where(F.col("submitted_at") <= at))
+    return vr.score(stamped.where(F.col("submitted_at") > at), per_product, per_target)
