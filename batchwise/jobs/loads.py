@@ -220,8 +220,7 @@ def load_current_facts(wh: Warehouse, feed: Feed, only: list[str] | None = None)
     for t in targets(feed):
         if only is not None and t["table_name"] not in only:
             continue
-        wh.create(facts_spec(t["table_name"], t["partition_column"]))
-        wh.create(stats_spec(t["stats_table"]))
+        wh.declare(facts_spec(t["table_name"], t["partition_column"]))
         wh.replace(t["table_name"], current.where(F.col("table_name") == t["table_name"]))
     replay_log(replay.lineage).write.mode("append").parquet(wh.log_path)
     wh.current_facts = current

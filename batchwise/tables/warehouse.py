@@ -122,6 +122,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs: dict[str, TableSpec] = {}
+        self._locations: dict[str, str] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -134,6 +135,9 @@ class Warehouse:
 
     def location(self, name: str) -> str | None:
         """Current data folder of a table registered under this root, else None."""
+        known = self._locations.get(name)
+        if known is not None and self.spark.catalog.tableExists(name):
+            return known
         if not self.spark.catalog.tableExists(name):
             return None
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
@@ -153,6 +157,7 @@ class Warehouse:
         if kind != "EXTERNAL":
             raise RuntimeError(f"{name} is a managed table outside this warehouse; refusing to replace it")
         self.spark.sql(f"DROP TABLE {_quote(name)}")
+        self._locations.pop(name, None)
 
     def _register(self, spec: TableSpec, path: str, recover: bool = True) -> None:
         ns = spec.name.split(".", 1)[0] if "." in spec.name else None
@@ -166,6 +171,11 @@ class Warehouse:
         )
         if spec.partition_by and recover:
             self.spark.catalog.recoverPartitions(spec.name)
+        self._locations[spec.name] = path
+
+    def declare(self, spec: TableSpec) -> None:
+        """Make a table's spec known without creating it (a replace creates it)."""
+        self.specs[spec.name] = spec
 
     def create(self, spec: TableSpec) -> bool:
         """Create an empty table unless it already exists here; True when created."""
@@ -223,6 +233,7 @@ class Warehouse:
             self._release(name)
             if self.exists(name):
                 self.spark.sql(f"DROP TABLE {_quote(name)}")
+        self._locations.pop(name, None)
         self._register(spec, path)
 
     def append(self, name: str, df: DataFrame) -> None:
