@@ -211,7 +211,10 @@ def load_current_facts(wh: Warehouse, feed: Feed, only: list[str] | None = None)
     """Write every target's current facts (the replay of all batches) into the warehouse, with its load log."""
     replay = Replay(feed)
     staged = f"{wh.root}/_staging/current_facts"
-    replay.facts().write.mode("errorifexists").partitionBy("table_name").parquet(staged)
+    facts = replay.facts()
+    if only is not None:
+        facts = facts.where(F.col("table_name").isin(*only))
+    facts.write.mode("errorifexists").partitionBy("table_name").parquet(staged)
     staged_schema = T.StructType(
         [f for f in replay.facts().schema.fields if f.name != "table_name"]
         + [T.StructField("table_name", T.StringType())]
@@ -322,8 +325,13 @@ def write_stats_range(wh: Warehouse, feed: Feed, facts: DataFrame, start: str |
     for t in targets(feed):
         if t["table_name"] not in present:
             continue
-        wh.create(stats_spec(t["stats_table"]))
-        wh.replace_dates(t["stats_table"], stats.where(F.col("table_name") == t["table_name"]), present[t["table_name"]])
+        rows = stats.where(F.col("table_name") == t["table_name"])
+        if wh.exists(t["stats_table"]):
+            wh.declare(stats_spec(t["stats_table"]))
+            wh.replace_dates(t["stats_table"], rows, present[t["table_name"]])
+        else:
+            wh.declare(stats_spec(t["stats_table"]))
+            wh.replace(t["stats_table"], rows)
         res = wh.read(t["stats_table"]).where(F.col("date").isin(*present[t["table_name"]])).select(
             F.lit(t["table_name"]).alias("table_name"), *STATS_OUT[1:])
         out = res if out is None else out.unionByName(res)
@@ -333,9 +341,11 @@ def write_stats_range(wh: Warehouse, feed: Feed, facts: DataFrame, start: str |
 def backfill_stats(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Statistics for every date of [start, end] (default: the whole span) in one pass."""
     feed = Feed(spark, data_dir)
-    facts = Replay(feed).facts()
+    replay = Replay(feed)
+    facts = replay.facts()
     if start is None or end is None:
-        span = facts.agg(F.min("date"), F.max("date")).first()
+        # The span of dates the surviving batches hold, from batch metadata alone.
+        span = replay.lineage.where(F.col("killed_by").isNull()).agg(F.min("date"), F.max("date")).first()
         start, end = start or span[0], end or span[1]
     start, end = normalize_date_arg(start), normalize_date_arg(end)
     return write_stats_range(Warehouse.fresh(spark, "backfill"), feed, facts, start, end)
