@@ -651,3 +651,49 @@ def analyze_entry(spark: SparkSession, data_dir: str, calls: list[tuple[str, str
     load_current_facts(wh, feed)
     out = [(t, d, *run_analysis(spark, data_dir, t, d, wh=wh)) for t, d in calls]
     return spark.createDataFrame(out, ENTRY_SCHEMA)
+
+
+# Merged statistics -----------------------------------------------------------
+
+MERGED_STATS = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("date", T.StringType()),
+    T.StructField("record_count", T.LongType()),
+    T.StructField("total_value", T.DoubleType()),
+    T.StructField("avg_value", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
+def merge_keyed(wh: Warehouse, path: str, updates: DataFrame, keys: list[str], version_col: str) -> DataFrame:
+    """Merge rows into a keyed Parquet table: per key, the row with the greatest ``version_col`` wins.
+
+    The merged result is written as a new version folder and read back, so a
+    failed merge leaves the previous version in place. Older versions never
+    overwrite newer ones, and merging the same rows twice changes nothing.
+    """
+    spark = wh.spark
+    current_marker = f"{path}/_current"
+    try:
+        current_path = spark.read.text(current_marker).first()[0]
+        existing = spark.read.schema(updates.schema).parquet(current_path)
+    except Exception:
+        existing = spark.createDataFrame([], updates.schema)
+    cols = [c for c in updates.columns if c not in keys]
+    merged = existing.unionByName(updates).groupBy(*keys).agg(
+        F.max_by(F.struct(*cols), F.col(version_col)).alias("_v")
+    ).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
+    version = f"{path}/v-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(version)
+    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").text(current_marker)
+    return spark.read.schema(updates.schema).parquet(version)
+
+
+def upsert_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge, per applied batch, the statistics of the (target, date) it touched into a keyed statistics table."""
+    from batchwise.operators.history import merged_stats
+
+    feed = Feed(spark, data_dir)
+    wh = Warehouse.fresh(spark, "upsert-stats")
+    updates = merged_stats(Replay(feed)).select(*MERGED_STATS.fieldNames())
+    return merge_keyed(wh, f"{wh.root}/merged_stats", updates, ["table_name", "date"], "batch_id")

@@ -217,3 +217,17 @@ def test_select_day_prunes_partitions(spark):
     assert "PartitionFilters: [isnotnull(date" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert q.first()["record_count"] == 3
+
+
+def test_keyed_merge_keeps_newest_and_is_idempotent(spark):
+    from batchwise.jobs.loads import MERGED_STATS, merge_keyed
+
+    wh = Warehouse.fresh(spark, "unit-merge")
+    path = f"{wh.root}/merged"
+    newer = spark.createDataFrame([("t", "d1", 2, 2.0, 1.0, 20), ("t", "d2", 1, 1.0, 1.0, 5)], MERGED_STATS)
+    older = spark.createDataFrame([("t", "d1", 9, 9.0, 9.0, 10)], MERGED_STATS)
+    merge_keyed(wh, path, newer, ["table_name", "date"], "batch_id")
+    merge_keyed(wh, path, older, ["table_name", "date"], "batch_id")
+    out = merge_keyed(wh, path, newer, ["table_name", "date"], "batch_id")
+    got = sorted((r["date"], r["record_count"], r["batch_id"]) for r in out.collect())
+    assert got == [("d1", 2, 20), ("d2", 1, 5)]
