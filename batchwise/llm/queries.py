@@ -13,7 +13,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.llm import bpe, contamination, language, licenses, near_duplicates, quality, secrets, top_k, toxicity
+from batchwise.llm import bpe, contamination, language, licenses, near_duplicates, quality, repeats, secrets, top_k, toxicity
 from batchwise.llm.texts import held_out
 
 #: The vocabulary file in the folder that the environment variable TOKENIZER_DIR names.
@@ -119,3 +119,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = table(spark, data_dir, "embeddings")
     whole = vectors.select("vec_id", top_k.whole_components(F.col("embedding")).alias("vector"))
     return top_k.top_inner_products(whole, F.col("vec_id") % 20 == 0)
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that stand in the corpus twice or more."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents"))
