@@ -6,7 +6,7 @@ are handled in runs:
 
 1. Each window's anchor is its short substring with the least hash. Equal windows have equal anchors at
    the same place, and neighbouring windows mostly share theirs. A run is the stretch of text that the
-   windows with one anchor cover, and there is about one for every 90 bytes.
+   windows with one anchor cover, and there is about one for every 50 bytes.
 2. A run that stands twice, as a whole, makes all of its windows repeated. A run whose anchor stands
    nowhere else has no repeated window.
 3. What is left are different runs around equal anchors, at the edges of repeated passages. Only for one
@@ -27,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwise.llm.texts import map_texts
+from batchwise.llm.texts import map_texts, saved
 
 #: Bytes of an anchor, and most window starts that are looked at together.
-ANCHOR, BLOCK = 24, 1 << 20
+ANCHOR, BLOCK = 104, 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -140,7 +140,7 @@ def _window_rows(runs: DataFrame, size: int) -> DataFrame:
 
 def repeated_spans(keyed: DataFrame, size: int) -> DataFrame:
     """Stretches (row, start, end) of windows that stand more than once. They may overlap."""
-    runs = _run_rows(keyed, size).checkpoint()
+    runs = saved(_run_rows(keyed, size))
     one = F.min(F.struct("row", "start", "count")).alias("one")
     kinds = runs.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), one)
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > 1)
@@ -149,7 +149,7 @@ def repeated_spans(keyed: DataFrame, size: int) -> DataFrame:
     open_runs = kinds.join(shared, "anchor", "left_semi").select("one.*").groupBy("row")
     open_runs = open_runs.agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
     texts = keyed.select("row", "body").join(open_runs, "row")
-    windows = _window_rows(texts, size).distinct().checkpoint()
+    windows = saved(_window_rows(texts, size))
     again = windows.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     single = windows.join(again, "hash").select("row", "start", (F.col("start") + size).alias("end"))
     return whole.union(single)

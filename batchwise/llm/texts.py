@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from batchwise.tables.warehouse import workspace
+
 #: Most bytes of text that one call of a text function gets, unless a single text is longer.
 CHUNK_BYTES = 16 << 20
 #: Most values that a Remembered keeps.
@@ -33,6 +35,16 @@ class Remembered(dict):
         return value
 
 
+def saved(frame: DataFrame) -> DataFrame:
+    """The frame, computed once and kept as Parquet in the session's shared checkpoint folder.
+
+    This takes a fraction of the room of `checkpoint()`, which doesn't compress. The files stay there.
+    """
+    path = workspace(frame.sparkSession, "saved")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _chunks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Slices of a batch that each hold at most CHUNK_BYTES of text, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
