@@ -1,6 +1,6 @@
 """Command-line entry for the analysis job.
 
-    python -m batchwise.cli analyze --data-dir DIR --table T --date YYYY-MM-DD
+    python -m batchwise.cli analyze --data-dir DIR --table T --date YYYY-MM-DD [--warehouse ROOT]
 
 The date argument is checked before any Spark session is opened; the table
 is checked against the registry before anything is read from the facts.
@@ -27,7 +27,7 @@ def check_date(text: str) -> str | None:
         return None
 
 
-def run_analysis(spark, data_dir: str, table: str, day: str, wh=None) -> tuple[int, bool]:
+def run_analysis(spark, data_dir: str, table: str, day: str, wh=None, root: str | None = None) -> tuple[int, bool]:
     """Analyse one (table, date) call; returns (exit_code, wrote_stats)."""
     from batchwise.jobs import loads
     from batchwise.sources.feed import Feed
@@ -42,8 +42,8 @@ def run_analysis(spark, data_dir: str, table: str, day: str, wh=None) -> tuple[i
         log.error("unknown table %r", table)
         return 1, False
     if wh is None:
-        wh = Warehouse.fresh(spark, "analyze-cli")
-        loads.load_current_facts(wh, feed, only=[table])
+        wh = Warehouse.open(spark, root, "analyze-cli")
+        loads.ensure_facts(wh, feed, known[table])
     out = loads.analyze(wh, table, known[table]["stats_table"], day)
     return 0, out is not None
 
@@ -55,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--data-dir", required=True)
     a.add_argument("--table", required=True)
     a.add_argument("--date", required=True)
+    a.add_argument("--warehouse", help="folder of the tables that earlier jobs wrote; a scratch workspace if not given")
     args = parser.parse_args(argv)
     if check_date(args.date) is None:
         return 1
@@ -62,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName("batchwise-analyze").getOrCreate()
     try:
-        code, wrote = run_analysis(spark, args.data_dir, args.table, args.date)
+        code, wrote = run_analysis(spark, args.data_dir, args.table, args.date, root=args.warehouse)
         log.info("exit %d, statistics written: %s", code, wrote)
         return code
     except Exception:

@@ -1 +1 @@
-"""Column expressions shared by the jobs: dates, names, statistics and sizing."""
+"""Column expressions shared by the jobs: dates, names and statistics."""

@@ -56,15 +56,10 @@ def normalize_date_arg(text: str | None) -> str:
 def utc_day(ts) -> Column:
     """UTC calendar day of a timestamp, independent of the session time zone."""
     micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, F.lit(MICROS_PER_DAY)), F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_day_start(d) -> Column:
     """Timestamp of 00:00 UTC on a DATE (or 'YYYY-MM-DD' text) column."""
     day = F.to_date(_col(d))
     return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
-
-
-def date_text(d) -> Column:
-    """'YYYY-MM-DD' text of a DATE column."""
-    return F.date_format(_col(d), "yyyy-MM-dd")

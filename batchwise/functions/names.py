@@ -26,11 +26,11 @@ def clean_name(c) -> Column:
     """Cleaned product name: NFC, trimmed, inner white space collapsed, lower case."""
     c = F.col(c) if isinstance(c, str) else c
     composed = nfc(c)
-    collapsed = F.regexp_replace(composed, r"\s+", " ")
+    collapsed = F.regexp_replace(composed, r"(?U)\s+", " ")
     return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))
 
 
 def padded(c) -> Column:
     """True when a non-NULL name has leading or trailing spaces or tabs."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.isNotNull() & (c != F.regexp_replace(c, r"^[ \t]+|[ \t]+$", ""))
+    return c.isNotNull() & (c != F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", ""))

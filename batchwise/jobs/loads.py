@@ -1,9 +1,11 @@
 """Jobs that write tables: loading batches, analysing days, replaying, compacting.
 
-Every job takes (spark, data_dir) plus optional parameters, writes into a
-fresh warehouse under the session's checkpoint folder, and returns what it
-wrote, read back from storage. Defaults for parameters (which batch, which
-target, which day) are derived from the feed with small Spark queries.
+Every job takes (spark, data_dir) plus optional parameters and returns what it
+wrote, read back from storage. With ``root``, it works on the warehouse in that
+folder and keeps what earlier jobs wrote there. Without, it works in a new
+scratch workspace under the session's checkpoint folder. Defaults for parameters
+(which batch, which target, which day) are derived from the feed with small
+Spark queries.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from batchwise.operators import feed as fd
 from batchwise.plans.batches import LOAD_MODES, Replay, checked_batches, lineage, registry, replay_log
 from batchwise.sources.feed import Feed
 from batchwise.tables.warehouse import (
-    DAY_COLUMN, FACTS, STATS, TableSpec, Warehouse, facts_spec, partition_spec, stats_spec,
+    DAY_COLUMN, FACTS, STATS, TableSpec, Warehouse, facts_spec, latest_version, next_version, stats_spec,
     workspace, write_with_log,
 )
 
@@ -103,10 +105,10 @@ def create_targets(wh: Warehouse, feed: Feed) -> list[dict]:
     return regs
 
 
-def create_target_tables(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+def create_target_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create the facts and statistics tables of every target; one row per table."""
     feed = Feed(spark, data_dir)
-    wh = wh or Warehouse.fresh(spark, "targets")
+    wh = Warehouse.open(spark, root, "targets")
     create_targets(wh, feed)
     reg = registry(feed.targets)
     spec = (
@@ -126,19 +128,13 @@ LIST_SCHEMA = T.StructType([
 ])
 
 
-def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Tables of each namespace after the targets' tables were created in a fresh warehouse."""
     feed = Feed(spark, data_dir)
-    wh = Warehouse.fresh(spark, "list")
+    wh = Warehouse.open(spark, root, "list")
     regs = create_targets(wh, feed)
     names = {t["table_name"] for t in regs} | {t["stats_table"] for t in regs}
-    namespaces = sorted({n.split(".", 1)[0] for n in names if "." in n})
-    out = []
-    for ns in namespaces:
-        for r in spark.sql(f"SHOW TABLES IN `{ns}`").collect():
-            full = f"{ns}.{r['tableName']}"
-            if not r["isTemporary"] and wh.exists(full):
-                out.append((ns, r["tableName"], False))
+    out = [(*name.split(".", 1), False) for name in sorted(names) if wh.exists(name)]
     return spark.createDataFrame(out, LIST_SCHEMA)
 
 
@@ -149,14 +145,16 @@ DESCRIBE_SCHEMA = T.StructType([
 ])
 
 
-def describe_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def describe_table(spark: SparkSession, data_dir: str, table: str | None = None, root: str | None = None) -> DataFrame:
     """Columns, SQL types and partitioning of a created facts table."""
     feed = Feed(spark, data_dir)
-    wh = Warehouse.fresh(spark, "describe")
+    wh = Warehouse.open(spark, root, "describe")
     create_targets(wh, feed)
     table = table or default_target(feed, "date")
-    cols = spark.catalog.listColumns(table)
-    return spark.createDataFrame([(c.name, c.dataType.lower(), bool(c.isPartition)) for c in cols], DESCRIBE_SCHEMA)
+    spec = wh.spec(table)
+    return spark.createDataFrame(
+        [(f.name, f.dataType.simpleString(), f.name == spec.partition_by) for f in spec.stored_schema], DESCRIBE_SCHEMA
+    )
 
 
 # Extract and analyze -------------------------------------------------------------
@@ -166,18 +164,18 @@ def extract(wh: Warehouse, feed: Feed, batch_id: int) -> DataFrame:
     b = batch_info(feed, batch_id)
     if b["mode"] not in LOAD_MODES:
         raise BadArgument(f"batch {batch_id} has unknown write mode {b['mode']!r}")
-    name = b["table_name"]
-    wh.create(facts_spec(name, b["partition_column"]))
     if b["rows"] == 0:
         return wh.spark.createDataFrame([], FACTS)
-    write_with_log(wh, name, b["mode"], batch_rows(feed, batch_id, b["date"]), batch_id)
-    return wh.read(name).select(*FACT_OUT)
+    name, rows = b["table_name"], batch_rows(feed, batch_id, b["date"])
+    wh.create(facts_spec(name, b["partition_column"]))
+    write_with_log(wh, name, b["mode"], rows, batch_id)
+    return rows
 
 
-def extract_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+def extract_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None, root: str | None = None) -> DataFrame:
     feed = Feed(spark, data_dir)
     batch_id = batch_id if batch_id is not None else default_batch(feed)
-    return extract(Warehouse.fresh(spark, "extract"), feed, batch_id)
+    return extract(Warehouse.open(spark, root, "extract"), feed, batch_id)
 
 
 def analyze(wh: Warehouse, facts_table: str, stats_table: str, day: str, at: str | None = None,
@@ -207,10 +205,19 @@ def analyze(wh: Warehouse, facts_table: str, stats_table: str, day: str, at: str
     return wh.read(stats_table).where(F.col("date") == day).select(F.lit(facts_table).alias("table_name"), *STATS_OUT[1:])
 
 
+def ensure_facts(wh: Warehouse, feed: Feed, info: dict) -> None:
+    """Use a target's facts table as earlier jobs left it; load its current facts if there is none."""
+    spec = facts_spec(info["table_name"], info["partition_column"])
+    if wh.exists(spec.name):
+        wh.declare(spec)
+    else:
+        load_current_facts(wh, feed, only=[spec.name])
+
+
 def load_current_facts(wh: Warehouse, feed: Feed, only: list[str] | None = None) -> Replay:
     """Write every target's current facts (the replay of all batches) into the warehouse, with its load log."""
     replay = Replay(feed)
-    staged = f"{wh.root}/_staging/current_facts"
+    staged = f"{wh.root}/_staging/current_facts-{uuid.uuid4().hex[:12]}"
     facts = replay.facts()
     if only is not None:
         facts = facts.where(F.col("table_name").isin(*only))
@@ -225,20 +232,21 @@ def load_current_facts(wh: Warehouse, feed: Feed, only: list[str] | None = None)
             continue
         wh.declare(facts_spec(t["table_name"], t["partition_column"]))
         wh.replace(t["table_name"], current.where(F.col("table_name") == t["table_name"]))
-    replay_log(replay.lineage).write.mode("append").parquet(wh.log_path)
+    loaded = replay.lineage if only is None else replay.lineage.where(F.col("table_name").isin(*only))
+    replay_log(loaded).write.mode("append").parquet(wh.log_path)
     wh.current_facts = current
     return replay
 
 
-def analyze_day(spark: SparkSession, data_dir: str, table: str | None = None, day: str | None = None) -> DataFrame:
+def analyze_day(spark: SparkSession, data_dir: str, table: str | None = None, day: str | None = None, root: str | None = None) -> DataFrame:
     """One target's statistics for one date of its current facts, written to its statistics table."""
     feed = Feed(spark, data_dir)
     if day is not None:
         day = normalize_date_arg(day)
     table = table or default_target(feed, "date")
     info = target_info(feed, table)
-    wh = Warehouse.fresh(spark, "analyze")
-    load_current_facts(wh, feed, only=[table])
+    wh = Warehouse.open(spark, root, "analyze")
+    ensure_facts(wh, feed, info)
     if day is None:
         day = wh.read(table).agg(F.max("date")).first()[0]
     out = analyze(wh, table, info["stats_table"], day)
@@ -250,22 +258,22 @@ def _stats_out_schema() -> T.StructType:
     return T.StructType([T.StructField("table_name", T.StringType())] + [by[c] for c in STATS_OUT[1:]])
 
 
-def daily_run(spark: SparkSession, data_dir: str, day: str | None = None, transform=None) -> DataFrame:
+def daily_run(spark: SparkSession, data_dir: str, day: str | None = None, transform=None, root: str | None = None) -> DataFrame:
     """Load every batch of one run date into its target, then analyse that date per target."""
+    day = None if day is None else normalize_date_arg(day)
     feed = Feed(spark, data_dir)
-    checked = checked_batches(feed.batches, feed.targets, feed.rows).cache()
+    checked = checked_batches(feed.batches, feed.targets, feed.rows)
     if day is None:
         day = (
             checked.where(F.col("status") == "accepted").groupBy("date").count()
             .orderBy(F.col("count").desc(), F.col("date").desc()).first()["date"]
         )
-    day = normalize_date_arg(day)
     at = run_time(spark)
-    wh = Warehouse.fresh(spark, "daily")
+    wh = Warehouse.open(spark, root, "daily")
     todays = checked.where((F.col("status") == "accepted") & (F.col("date") == day) & (F.col("rows") > 0))
     lin = lineage(todays)
     alive = lin.where(F.col("killed_by").isNull()).select("batch_id", "table_name")
-    rows = feed.rows.join(F.broadcast(alive), "batch_id").select("table_name", *FACT_OUT[:3], F.lit(day).alias("date"), "created_at")
+    rows = feed.rows.join(alive, "batch_id").select("table_name", *FACT_OUT[:3], F.lit(day).alias("date"), "created_at")
     loaded = [r["table_name"] for r in alive.select("table_name").distinct().collect()]
     out = None
     for t in targets(feed):
@@ -290,24 +298,27 @@ def rerun(wh: Warehouse, feed: Feed, batch_id: int, at: str | None = None) -> Da
     return analyze(wh, info["table_name"], info["stats_table"], b["date"], at=at, mode="replace_dates")
 
 
-def rerun_dates(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+def rerun_dates(spark: SparkSession, data_dir: str, batch_id: int | None = None, root: str | None = None) -> DataFrame:
     """Reload one batch's date over the current facts and statistics, leaving other dates as they were."""
     feed = Feed(spark, data_dir)
     batch_id = batch_id if batch_id is not None else default_batch(feed)
     b = batch_info(feed, batch_id)
-    wh = Warehouse.fresh(spark, "rerun")
-    load_current_facts(wh, feed, only=[b["table_name"]])
-    write_stats_range(wh, feed, wh.current_facts.where(F.col("table_name") == b["table_name"]), None, None)
+    wh = Warehouse.open(spark, root, "rerun")
+    info = target_info(feed, b["table_name"])
+    ensure_facts(wh, feed, info)
+    if not wh.exists(info["stats_table"]):
+        facts = wh.read(info["table_name"]).withColumn("table_name", F.lit(info["table_name"]))
+        write_stats_range(wh, feed, facts, None, None)
     out = rerun(wh, feed, batch_id)
     return out if out is not None else spark.createDataFrame([], _stats_out_schema())
 
 
 # Replay and backfill ---------------------------------------------------------
 
-def replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply every batch by its write mode; write each target table and the load log; return the facts."""
     feed = Feed(spark, data_dir)
-    wh = Warehouse.fresh(spark, "replay")
+    wh = Warehouse.open(spark, root, "replay")
     load_current_facts(wh, feed)
     return wh.current_facts.select("table_name", "batch_id", *FACT_OUT)
 
@@ -338,7 +349,7 @@ def write_stats_range(wh: Warehouse, feed: Feed, facts: DataFrame, start: str |
     return out if out is not None else wh.spark.createDataFrame([], _stats_out_schema())
 
 
-def backfill_stats(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def backfill_stats(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, root: str | None = None) -> DataFrame:
     """Statistics for every date of [start, end] (default: the whole span) in one pass."""
     feed = Feed(spark, data_dir)
     replay = Replay(feed)
@@ -348,7 +359,7 @@ def backfill_stats(spark: SparkSession, data_dir: str, start: str | None = None,
         span = replay.lineage.where(F.col("killed_by").isNull()).agg(F.min("date"), F.max("date")).first()
         start, end = start or span[0], end or span[1]
     start, end = normalize_date_arg(start), normalize_date_arg(end)
-    return write_stats_range(Warehouse.fresh(spark, "backfill"), feed, facts, start, end)
+    return write_stats_range(Warehouse.open(spark, root, "backfill"), feed, facts, start, end)
 
 
 # Table write modes -----------------------------------------------------------
@@ -359,36 +370,27 @@ def _valid_batches_of(feed: Feed, table: str) -> DataFrame:
     )
 
 
-def replace_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Replace a target whole with its batches in turn; the table ends as its last non-empty batch.
-
-    Each replace writes a new version and swaps it in; only the first and
-    last non-empty batches are written, as intermediate replaces are
-    overwritten anyway.
-    """
+def replace_table(spark: SparkSession, data_dir: str, table: str | None = None, root: str | None = None) -> DataFrame:
+    """Replace a target whole with each of its batches in turn; the table ends as its last non-empty batch."""
     feed = Feed(spark, data_dir)
     table = table or default_target(feed, "date")
     info = target_info(feed, table)
-    wh = Warehouse.fresh(spark, "replace")
+    wh = Warehouse.open(spark, root, "replace")
     wh.create(facts_spec(table, info["partition_column"]))
     order = _valid_batches_of(feed, table).where(F.col("rows") > 0).orderBy("submitted_at", "batch_id")
-    first = order.first()
-    last = order.orderBy(F.col("submitted_at").desc(), F.col("batch_id").desc()).first()
-    for b in ([first, last] if first is not None and first["batch_id"] != last["batch_id"] else [last]):
-        if b is None:
-            break
+    for b in order.select("batch_id", "date").toLocalIterator():
         write_with_log(wh, table, "replace", batch_rows(feed, b["batch_id"], b["date"]), b["batch_id"])
     return wh.read(table).select(*FACT_OUT)
 
 
-def append_batch(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def append_batch(spark: SparkSession, data_dir: str, table: str | None = None, root: str | None = None) -> DataFrame:
     """Append every valid batch of a target to its (created, empty) table, duplicates kept."""
     feed = Feed(spark, data_dir)
     table = table or default_target(feed, "date")
     info = target_info(feed, table)
-    wh = Warehouse.fresh(spark, "append")
+    wh = Warehouse.open(spark, root, "append")
     wh.create(facts_spec(table, info["partition_column"]))
-    ids = F.broadcast(_valid_batches_of(feed, table).select("batch_id", "date"))
+    ids = _valid_batches_of(feed, table).select("batch_id", "date")
     rows = feed.rows.join(ids, "batch_id").select(*FACT_OUT)
     write_with_log(wh, table, "append", rows)
     return wh.read(table).select(*FACT_OUT)
@@ -401,27 +403,46 @@ WRITE_SCHEMA = T.StructType([
 ])
 
 
-def replace_or_append(spark: SparkSession, data_dir: str, batch_id: int | None = None, wh: Warehouse | None = None) -> DataFrame:
+def replace_or_append(spark: SparkSession, data_dir: str, batch_id: int | None = None, root: str | None = None) -> DataFrame:
     """Replace the batch's target whole; append instead only if the replace raises."""
     feed = Feed(spark, data_dir)
     batch_id = batch_id if batch_id is not None else default_batch(feed)
     b = batch_info(feed, batch_id)
-    wh = wh or Warehouse.fresh(spark, "replace-or-append")
+    wh = Warehouse.open(spark, root, "replace-or-append")
     name = b["table_name"]
-    wh.create(facts_spec(name, b["partition_column"]))
     if b["rows"] == 0:
         return spark.createDataFrame([(batch_id, None, 0)], WRITE_SCHEMA)
-    rows = batch_rows(feed, batch_id, b["date"])
-    try:
-        write_with_log(wh, name, "replace", rows, batch_id)
-        used = "replace"
-    except Exception as exc:
-        log.warning("replace of %s failed (%s); appending instead", name, exc)
-        write_with_log(wh, name, "append", rows, batch_id)
-        used = "append"
+    wh.create(facts_spec(name, b["partition_column"]))
+    used = write_with_log(wh, name, "replace", batch_rows(feed, batch_id, b["date"]), batch_id, fallback="append")
     return spark.createDataFrame([(batch_id, used, b["rows"])], WRITE_SCHEMA)
 
 
+DEFAULT_INSERT = [(1, "name1", 10.5, "2025-05-01"), (2, "name2", 20.5, "2025-05-01")]
+
+
+def insert_rows(spark: SparkSession, data_dir: str, table: str | None = None, rows: list[tuple] | None = None,
+                root: str | None = None) -> DataFrame:
+    """Add literal rows (id, name, value, date) to a facts table, created now; returns the whole table.
+
+    A row with a wrong number of values, or a value that its column can't hold,
+    fails the insert before anything is written. Inserting the same rows again
+    adds them again. In a scratch workspace the table starts with the target's
+    current facts; in a warehouse of its own it must exist.
+    """
+    feed = Feed(spark, data_dir)
+    if table is None:
+        table = min(t["table_name"] for t in targets(feed) if t["partition_column"] == DAY_COLUMN)
+    info = target_info(feed, table)
+    columns = T.StructType(FACTS.fields[:4])
+    new = spark.createDataFrame(DEFAULT_INSERT if rows is None else rows, columns)
+    wh = Warehouse.open(spark, root, "insert")
+    wh.declare(facts_spec(table, info["partition_column"]))
+    if root is None:
+        load_current_facts(wh, feed, only=[table])
+    write_with_log(wh, table, "append", new.withColumn("created_at", F.current_timestamp()))
+    return wh.read(table).select(*FACT_OUT)
+
+
 # Day-partitioned tables ------------------------------------------------------
 
 def write_day_partitioned(wh: Warehouse, feed: Feed, table: str) -> str:
@@ -433,11 +454,11 @@ def write_day_partitioned(wh: Warehouse, feed: Feed, table: str) -> str:
     return table
 
 
-def day_partitioned_write(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def day_partitioned_write(spark: SparkSession, data_dir: str, table: str | None = None, root: str | None = None) -> DataFrame:
     """Rows and created_at span of each UTC-day partition written for a target."""
     feed = Feed(spark, data_dir)
     table = table or default_target(feed, "created_at_day")
-    wh = Warehouse.fresh(spark, "day-write")
+    wh = Warehouse.open(spark, root, "day-write")
     write_day_partitioned(wh, feed, table)
     return wh.read(table).groupBy(F.col(DAY_COLUMN).alias("created_at_day")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -458,10 +479,10 @@ def scan_day_range(wh: Warehouse, table: str, t1: datetime, t2: datetime) -> Dat
 
 
 def day_partitioned_scan(spark: SparkSession, data_dir: str, table: str | None = None,
-                         t1: datetime | None = None, t2: datetime | None = None) -> DataFrame:
+                         t1: datetime | None = None, t2: datetime | None = None, root: str | None = None) -> DataFrame:
     feed = Feed(spark, data_dir)
     table = table or default_target(feed, "created_at_day")
-    wh = Warehouse.fresh(spark, "day-scan")
+    wh = Warehouse.open(spark, root, "day-scan")
     write_day_partitioned(wh, feed, table)
     if t1 is None or t2 is None:
         mid = wh.read(table).select(utc_day("created_at").alias("d")).agg(F.percentile_approx(F.unix_date("d"), 0.5)).first()[0]
@@ -490,27 +511,22 @@ def file_layout(wh: Warehouse, table: str) -> DataFrame:
 
 
 def compact(wh: Warehouse, table: str, target_bytes: int = 134_217_728) -> DataFrame:
-    """Rewrite the partitions of a table that have more than one file into target-sized files.
+    """Rewrite a table with partitions of more than one file into target-sized files.
 
-    Partitions are rewritten with a rebalance on the partition column and an
-    advisory partition size of ``target_bytes``, so a small partition becomes
-    one file and a large one a few target-sized files. The rows are unchanged
-    and a 'compact' load (added = removed) is logged per partition.
+    The rows go into a new version of the table, with a rebalance on the
+    partition column and an advisory partition size of ``target_bytes``, so a
+    small partition becomes one file and a large one a few. Readers get the old
+    version until the new one is complete. A 'compact' load (added = removed) is
+    logged for each partition that had more than one file.
     """
     spark = wh.spark
     spec = wh.spec(table)
     before = file_layout(wh, table).checkpoint(eager=True)
-    multi = [r["partition_value"] for r in before.where(F.col("files") > 1).collect()]
-    if multi:
+    if before.where(F.col("files") > 1).limit(1).count():
         prev = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None)
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
         try:
-            if spec.partition_by:
-                col = F.col(spec.partition_by).cast("string")
-                rows = wh.read(table).where(col.isin(*multi))
-                wh._write(spec, rows, wh.location(table), "overwrite", dynamic=True)
-            else:
-                wh.replace(table, wh.read(table).repartition(1))
+            wh.replace(table, wh.read(table) if spec.partition_by else wh.read(table).hint("rebalance"))
         finally:
             if prev is None:
                 spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
@@ -526,19 +542,19 @@ def compact(wh: Warehouse, table: str, target_bytes: int = 134_217_728) -> DataF
     )
 
 
-def compact_small_files(spark: SparkSession, data_dir: str, target_bytes: int = 134_217_728) -> DataFrame:
+def compact_small_files(spark: SparkSession, data_dir: str, target_bytes: int = 134_217_728, root: str | None = None) -> DataFrame:
     """Compact every target facts table written by the replay, keeping exactly the same rows."""
     feed = Feed(spark, data_dir)
-    wh = Warehouse.fresh(spark, "compact")
+    wh = Warehouse.open(spark, root, "compact")
     replay = Replay(feed)
     facts = replay.facts()
     out = None
     for t in targets(feed):
         spec = facts_spec(t["table_name"], t["partition_column"])
         wh.create(spec)
-        # Loaded the way appends leave a table: several files per partition.
+        # Written as appends leave a table: a file for each task and partition.
         rows = wh._shape(spec, facts.where(F.col("table_name") == t["table_name"]))
-        w = rows.repartition(4).write.mode("append").format("parquet")
+        w = rows.write.mode("append").format("parquet")
         if spec.partition_by:
             w = w.partitionBy(spec.partition_by)
         w.save(wh.location(t["table_name"]))
@@ -565,16 +581,16 @@ def route_landing(wh: Warehouse, feed: Feed) -> tuple[DataFrame, str, str]:
     return status, staging, quarantine
 
 
-def ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Check every batch and route its rows to staging or quarantine; one status row per batch."""
-    status, _, _ = route_landing(Warehouse.fresh(spark, "ingest"), Feed(spark, data_dir))
+    status, _, _ = route_landing(Warehouse.open(spark, root, "ingest"), Feed(spark, data_dir))
     return status
 
 
-def quarantine_bad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the rows that cannot be loaded to a quarantine table and return them."""
     feed = Feed(spark, data_dir)
-    wh = Warehouse.fresh(spark, "quarantine")
+    wh = Warehouse.open(spark, root, "quarantine")
     path = f"{wh.root}/quarantine/landed_rows"
     q = fd.quarantined_rows(feed.rows, feed.batches, feed.targets)
     q.write.mode("errorifexists").parquet(path)
@@ -587,7 +603,7 @@ DEFAULT_STATEMENT = """
 SELECT s.table_name, count(*) AS days, sum(s.record_count) AS record_count,
        sum(s.total_value) AS total_value, max(l.loads) AS loads
 FROM stats s
-LEFT JOIN (SELECT table_name, count(DISTINCT load_id) AS loads FROM load_log GROUP BY table_name) l
+LEFT JOIN (SELECT table_name, count(DISTINCT load_id) AS loads FROM replay_log GROUP BY table_name) l
   ON l.table_name = s.table_name
 WHERE s.date >= :since
 GROUP BY s.table_name
@@ -598,17 +614,19 @@ def adhoc_sql(spark: SparkSession, data_dir: str, statement: str | None = None,
     """Run a user's SQL over the loaded facts, their statistics and the replay's load log.
 
     Views: facts (current facts), stats (daily statistics of every target),
-    load_log (the replay's log), plus the raw feed tables.
+    replay_log (the replay's log), plus the given tables under their names,
+    among them load_log, which describes other tables.
     """
     feed = Feed(spark, data_dir)
     replay = Replay(feed)
     facts = replay.facts()
     facts.createOrReplaceTempView("facts")
     fx.daily_stats(facts).createOrReplaceTempView("stats")
-    replay.load_log().createOrReplaceTempView("load_log")
-    for name in ("feed_rows", "feed_batches", "load_targets", "file_listing"):
-        getattr(feed, {"feed_rows": "rows", "feed_batches": "batches", "load_targets": "targets",
-                       "file_listing": "file_listing"}[name]).createOrReplaceTempView(name)
+    replay.load_log().createOrReplaceTempView("replay_log")
+    given = {"feed_rows": feed.rows, "feed_batches": feed.batches, "load_targets": feed.targets,
+             "load_log": feed.load_log, "file_listing": feed.file_listing}
+    for name, frame in given.items():
+        frame.createOrReplaceTempView(name)
     if statement is None:
         statement, args = DEFAULT_STATEMENT, {"since": "0001-01-01"}
     return spark.sql(statement, args=args or {})
@@ -641,13 +659,13 @@ def default_calls(feed: Feed) -> list[tuple[str, str]]:
     ]
 
 
-def analyze_entry(spark: SparkSession, data_dir: str, calls: list[tuple[str, str]] | None = None) -> DataFrame:
+def analyze_entry(spark: SparkSession, data_dir: str, calls: list[tuple[str, str]] | None = None, root: str | None = None) -> DataFrame:
     """Exit status of the analysis entry for each (table, date) call."""
     from batchwise.cli import run_analysis
 
     feed = Feed(spark, data_dir)
     calls = calls if calls is not None else default_calls(feed)
-    wh = Warehouse.fresh(spark, "analyze-entry")
+    wh = Warehouse.open(spark, root, "analyze-entry")
     load_current_facts(wh, feed)
     out = [(t, d, *run_analysis(spark, data_dir, t, d, wh=wh)) for t, d in calls]
     return spark.createDataFrame(out, ENTRY_SCHEMA)
@@ -673,27 +691,22 @@ def merge_keyed(wh: Warehouse, path: str, updates: DataFrame, keys: list[str], v
     overwrite newer ones, and merging the same rows twice changes nothing.
     """
     spark = wh.spark
-    current_marker = f"{path}/_current"
-    try:
-        current_path = spark.read.text(current_marker).first()[0]
-        existing = spark.read.schema(updates.schema).parquet(current_path)
-    except Exception:
-        existing = spark.createDataFrame([], updates.schema)
+    current = latest_version(spark, path)
+    existing = spark.read.schema(updates.schema).parquet(current) if current else spark.createDataFrame([], updates.schema)
     cols = [c for c in updates.columns if c not in keys]
     merged = existing.unionByName(updates).groupBy(*keys).agg(
         F.max_by(F.struct(*cols), F.col(version_col)).alias("_v")
     ).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
-    version = f"{path}/v-{uuid.uuid4().hex[:12]}"
+    version = next_version(spark, path)
     merged.write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").text(current_marker)
     return spark.read.schema(updates.schema).parquet(version)
 
 
-def upsert_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge, per applied batch, the statistics of the (target, date) it touched into a keyed statistics table."""
     from batchwise.operators.history import merged_stats
 
     feed = Feed(spark, data_dir)
-    wh = Warehouse.fresh(spark, "upsert-stats")
+    wh = Warehouse.open(spark, root, "upsert-stats")
     updates = merged_stats(Replay(feed)).select(*MERGED_STATS.fieldNames())
     return merge_keyed(wh, f"{wh.root}/merged_stats", updates, ["table_name", "date"], "batch_id")

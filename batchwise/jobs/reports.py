@@ -118,6 +118,15 @@ def stats_by_clean_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.stats_by_clean_name(current_facts(spark, data_dir))
 
 
+def stats_by_clean_name_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fx.stats_by_clean_name_daily(current_facts(spark, data_dir))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str, moment=None) -> DataFrame:
+    f = Feed(spark, data_dir)
+    return fd.feed_freshness(f.batches, f.targets, f.rows, moment)
+
+
 def top_names_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.top_names_per_day(current_facts(spark, data_dir))
 
@@ -205,10 +214,6 @@ def incremental_stats(spark: SparkSession, data_dir: str, watermark=None) -> Dat
     return hs.incremental_stats(Replay(feed), watermark)
 
 
-def upsert_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hs.merged_stats(Replay(Feed(spark, data_dir)))
-
-
 def replay_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Replay(Feed(spark, data_dir)).load_log()
 
@@ -244,6 +249,10 @@ def compaction_bin_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.compaction_bin_packing(*_log_files(spark, data_dir))
 
 
+def compaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.compaction_history(*_log_files(spark, data_dir))
+
+
 def orphan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.orphan_files(*_log_files(spark, data_dir))
 

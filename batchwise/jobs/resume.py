@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchwise.functions.sizing import broadcast_if_small
 from batchwise.plans.batches import FACT_COLUMNS, checked_batches, lineage
 from batchwise.sources.feed import FEED_ROWS, Feed
-from batchwise.tables.warehouse import workspace
+from batchwise.tables.warehouse import read_or_empty, workspace
 
 FACTS_STATE = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -61,10 +60,7 @@ class ResumableReplay:
         return f"{self.root}/_meta/progress"
 
     def progress(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(PROGRESS).parquet(self.progress_path)
-        except Exception:
-            return self.spark.createDataFrame([], PROGRESS)
+        return read_or_empty(self.spark, self.progress_path, PROGRESS)
 
     def _last(self):
         return self.progress().agg(F.max(F.struct("step", "version")).alias("l")).first()["l"]
@@ -96,10 +92,10 @@ class ResumableReplay:
         wiped_dates = lin.where(F.col("mode") == "replace_dates").select("table_name", "date").distinct()
         kept = (
             self.current()
-            .join(broadcast_if_small(wiped_tables), "table_name", "left_anti")
-            .join(broadcast_if_small(wiped_dates), ["table_name", "date"], "left_anti")
+            .join(wiped_tables, "table_name", "left_anti")
+            .join(wiped_dates, ["table_name", "date"], "left_anti")
         )
-        alive = broadcast_if_small(lin.where(F.col("killed_by").isNull()).select("batch_id", "table_name", "date"))
+        alive = lin.where(F.col("killed_by").isNull()).select("batch_id", "table_name", "date")
         added = self.feed.rows.join(alive, "batch_id").select(*FACT_COLUMNS)
         last = self._last()
         step_no = (last["step"] + 1) if last is not None else 1

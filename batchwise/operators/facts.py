@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwise.functions.names import clean_name
-from batchwise.functions.sizing import broadcast_if_small
 from batchwise.functions.stats import day_stats, exact_value
 
 DAY = ["table_name", "date"]
@@ -74,6 +73,19 @@ def stats_by_clean_name(facts: DataFrame) -> DataFrame:
     )
 
 
+def stats_by_clean_name_daily(facts: DataFrame) -> DataFrame:
+    """Daily totals per target and cleaned product name, to follow a product over time."""
+    per_name = _per_raw_name(facts, DAY).withColumn("clean_name", clean_name("name"))
+    agg = per_name.groupBy(*DAY, "clean_name").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("record_count").cast("long").alias("record_count"),
+        F.sum("total_value").cast("double").alias("total_value"),
+        F.sum("values").alias("_values"),
+    )
+    average = F.when(F.col("_values") > 0, F.col("total_value") / F.col("_values"))
+    return agg.select(*DAY, "clean_name", "rows", "record_count", "total_value", average.alias("avg_value"))
+
+
 def top_k(df: DataFrame, group: list[str], order: list, k: int, rank_col: str = "rank", spread: int = 64, salt_col: str | None = None) -> DataFrame:
     """The first k rows per group in the given order, with rank 1..k.
 
@@ -184,7 +196,8 @@ def exact_median(values: DataFrame, keys: list[str], value: str = "value") -> Da
     sizes = comp.groupBy(*keys).agg(
         F.sum("_c").alias("n"), F.min(value).alias("min_value"), F.max(value).alias("max_value")
     )
-    ranged = comp.repartitionByRange(*keys, value).withColumn("_p", F.spark_partition_id())
+    # Both uses below must see the same partition bounds, so the partitioning is fixed once.
+    ranged = comp.repartitionByRange(*keys, value).withColumn("_p", F.spark_partition_id()).checkpoint()
     per_part = ranged.groupBy("_p", *keys).agg(F.sum("_c").alias("_pc"))
     before = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_off", F.coalesce(F.sum("_pc").over(before), F.lit(0))).drop("_pc")
@@ -295,8 +308,16 @@ def approx_top_names(facts: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sample_rows(facts: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Bernoulli sample of the facts: each row kept independently with probability ``fraction``."""
-    return facts.where(F.rand(seed) < F.lit(fraction))
+    """Bernoulli sample of the facts: each row kept independently with probability ``fraction``.
+
+    A row's draw is a hash of its values, the seed and its number among equal rows, so it doesn't
+    depend on how the rows are stored or split.
+    """
+    values = [F.col(c) for c in facts.columns]
+    counted = facts.groupBy(*values).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *values), F.lit(1_000_000)) / 1_000_000
+    return copies.where(draw < fraction).select(*values)
 
 
 def _usable_totals(facts: DataFrame) -> DataFrame:

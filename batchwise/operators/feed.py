@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from batchwise.functions.dates import normalized_run_date, utc_day, utc_day_start
 from batchwise.functions.names import padded
-from batchwise.functions.sizing import broadcast_if_small
 from batchwise.functions.stats import day_stats
 from batchwise.plans.batches import LOAD_MODES, checked_batches, rows_per_batch, stamped_rows
 
@@ -45,7 +44,7 @@ def quarantined_rows(rows: DataFrame, batches: DataFrame, targets: DataFrame) ->
     Rows of unknown batches get 'unknown_batch'; rows of batches failing a
     check get that check. Each landed row is here or loadable, never both.
     """
-    checked = broadcast_if_small(
+    checked = (
         checked_batches(batches, targets).select(
             "batch_id", "table_name", "run_date", "status", F.lit(True).alias("_batch_found")
         )
@@ -95,7 +94,7 @@ def batch_count_reconciliation(rows: DataFrame, batches: DataFrame) -> DataFrame
 
 def batch_stats(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """What each delivered batch carried: counts, totals, arrival span and late rows."""
-    day_start = broadcast_if_small(
+    day_start = (
         batches.select("batch_id", utc_day_start(normalized_run_date("run_date")).alias("_start"))
     )
     per_batch = (
@@ -146,7 +145,7 @@ def retried_batch_duplicates(rows: DataFrame, batches: DataFrame) -> DataFrame:
         .select("batch_id", "mode", F.col("_p.batch_id").alias("prior_batch_id"))
     )
     counts = rows_per_batch(rows)
-    pairs = broadcast_if_small(prior.where(F.col("prior_batch_id").isNotNull()).select("batch_id", "prior_batch_id"))
+    pairs = prior.where(F.col("prior_batch_id").isNotNull()).select("batch_id", "prior_batch_id")
     side_retry = rows.join(pairs, "batch_id").select(
         F.col("batch_id").alias("pair"), "id", "name", "value", "created_at", F.lit(1).alias("w")
     )
@@ -296,3 +295,23 @@ def missing_dates(batches: DataFrame, targets: DataFrame, rows: DataFrame, start
         "table_name", F.date_format("d", "yyyy-MM-dd").alias("date")
     )
     return grid.join(loadable, ["table_name", "date"], "left_anti")
+
+
+def feed_freshness(batches: DataFrame, targets: DataFrame, rows: DataFrame, moment=None) -> DataFrame:
+    """Latest loadable run date of each target, and the hours from its last loadable batch to ``moment``.
+
+    By default the moment is when the last batch of any kind was submitted.
+    """
+    now = F.lit(moment).cast("timestamp") if moment is not None else F.col("_last")
+    last = batches.agg(F.max("submitted_at").alias("_last"))
+    checked = checked_batches(batches, targets, rows)
+    loadable = checked.where((F.col("status") == "accepted") & (F.col("rows") > 0))
+    if moment is not None:
+        loadable = loadable.where(F.col("submitted_at") <= now)
+    newest = loadable.groupBy("table_name").agg(
+        F.max("date").alias("latest_date"), F.max("submitted_at").alias("last_submitted_at")
+    )
+    micros = F.unix_micros(now) - F.unix_micros("last_submitted_at")
+    return targets.select("table_name").join(newest, "table_name", "left").join(last, F.lit(True), "left").select(
+        "table_name", "latest_date", "last_submitted_at", (micros / 3_600_000_000).alias("hours_since_last")
+    )

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwise.functions.sizing import broadcast_if_small
 from batchwise.functions.stats import day_stats
 from batchwise.plans.batches import Replay
 
@@ -35,7 +34,7 @@ def touched_since(replay: Replay, watermark) -> DataFrame:
 def incremental_stats(replay: Replay, watermark) -> DataFrame:
     """Fresh statistics for the keys touched since ``watermark``; keys left without rows are deleted."""
     keys = touched_since(replay, watermark)
-    facts = replay.facts().join(broadcast_if_small(keys), DAY)
+    facts = replay.facts().join(keys, DAY)
     stats = facts.groupBy(*DAY).agg(*day_stats())
     return keys.join(stats, DAY, "left").select(
         *DAY,
@@ -60,7 +59,7 @@ def merged_stats(replay: Replay) -> DataFrame:
         (F.col("load_id") <= F.col("_last_load"))
         & (F.col("killed_by").isNull() | (F.col("killed_by") > F.col("_last_load")))
     ).select("batch_id", "table_name", "date", "last_batch_id")
-    rows = replay.feed.rows.join(broadcast_if_small(contributing), "batch_id")
+    rows = replay.feed.rows.join(contributing, "batch_id")
     return rows.groupBy("table_name", "date", "last_batch_id").agg(*day_stats()).select(
         *DAY, "record_count", "total_value", "avg_value", F.col("last_batch_id").alias("batch_id")
     )

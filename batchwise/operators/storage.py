@@ -112,16 +112,17 @@ def classify_files(log: DataFrame, files: DataFrame) -> DataFrame:
         F.col("table_name").alias("_rt"), F.col("load_id").alias("_rl"),
         F.col("partition_value").alias("_rp"), "_ra",
     )
-    # Each file meets the removing loads of its own partition; the first later one expires it.
-    later = with_log.join(
-        removals,
-        F.col("table_name").eqNullSafe(F.col("_rt"))
-        & F.col("partition_value").eqNullSafe(F.col("_rp"))
-        & (F.col("_rl") > F.col("load_id")),
-        "left",
-    ).groupBy(*files.columns, "_logged").agg(
-        F.min(F.struct(F.col("_rl").alias("id"), F.col("_ra").alias("at"))).alias("_rm")
+    # Files and removing loads of a partition in one order, latest load first: the last removal before
+    # a file is the first load after the file's own that removed rows.
+    removing = removals.select(
+        F.col("_rt").alias("table_name"), F.col("_rp").alias("partition_value"), F.col("_rl").alias("load_id"),
+        F.struct(F.col("_rl").alias("id"), F.col("_ra").alias("at")).alias("_removal"),
+    )
+    newer = Window.partitionBy("table_name", "partition_value").orderBy(F.desc("load_id")).rangeBetween(
+        Window.unboundedPreceding, -1
     )
+    both = with_log.unionByName(removing, allowMissingColumns=True)
+    later = both.withColumn("_rm", F.last("_removal", ignorenulls=True).over(newer)).where(F.col("_removal").isNull())
     state = (
         F.when(F.col("load_id").isNull(), "no_load")
         .when(~F.col("_logged"), "unlogged_load")
@@ -268,3 +269,27 @@ def compaction_bin_packing(log: DataFrame, files: DataFrame, target: int = DEFAU
         "file_path", "table_name", "partition_value", "file_size_bytes"
     )
     return small.groupBy(*PART).applyInPandas(_first_fit(target), BIN_SCHEMA)
+
+
+def compaction_history(log: DataFrame, files: DataFrame) -> DataFrame:
+    """Files and bytes that each logged compact load rewrote and wrote, and the change in the number of files."""
+    rewriting = loads(log).where(F.col("operation") == "compact").select("table_name", "load_id")
+    dl = distinct_log(log).join(rewriting, ["table_name", "load_id"], "left_semi")
+    compacts = dl.groupBy("table_name", "load_id").agg(
+        F.min("loaded_at").alias("loaded_at"),
+        (F.count_distinct("partition_value") + F.max(F.col("partition_value").isNull().cast("long"))).alias("partitions"),
+    )
+    known = classify_files(log, files).where(~F.col("state").isin("no_load", "unlogged_load"))
+
+    def totals(rows: DataFrame, load: str, suffix: str) -> DataFrame:
+        return rows.where(F.col(load).isNotNull()).groupBy("table_name", F.col(load).alias("load_id")).agg(
+            F.count(F.lit(1)).alias(f"files_{suffix}"), F.sum("file_size_bytes").alias(f"bytes_{suffix}")
+        )
+
+    key = ["table_name", "load_id"]
+    before = totals(known.where(F.col("state") == "expired").select("table_name", "removed_by", "file_size_bytes"), "removed_by", "before")
+    joined = compacts.join(before, key, "left").join(totals(known, "load_id", "after"), key, "left")
+    sizes = ["files_before", "bytes_before", "files_after", "bytes_after"]
+    return joined.fillna(0, sizes).select(
+        *key, "loaded_at", "partitions", *sizes, (F.col("files_after") - F.col("files_before")).alias("file_change")
+    )

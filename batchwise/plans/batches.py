@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwise.functions.dates import normalized_run_date
-from batchwise.functions.sizing import broadcast_if_small
 from batchwise.sources.feed import Feed
 
 # The write modes a batch may ask for.
@@ -58,7 +57,7 @@ def checked_batches(batches: DataFrame, targets: DataFrame, rows: DataFrame | No
     status is 'invalid_date', 'unknown_table' (no trimming or case folding),
     'unknown_mode', or 'accepted'. With ``rows``, the landed row count is added.
     """
-    known = broadcast_if_small(
+    known = (
         registry(targets).dropDuplicates(["table_name"]).withColumn("_known", F.lit(True))
     )
     date = normalized_run_date("run_date")
@@ -88,7 +87,7 @@ def stamped_rows(rows: DataFrame, batches: DataFrame) -> DataFrame:
 
     Rows of unknown batches are dropped here; ``quarantine`` reports them.
     """
-    slim = broadcast_if_small(
+    slim = (
         batches.select("batch_id", "table_name", "date", "mode", "status", "submitted_at", "run_date")
     )
     return rows.join(slim, "batch_id")
@@ -109,15 +108,15 @@ class Replay:
 
     def __post_init__(self):
         rows = self.feed.rows
-        self.checked = checked_batches(self.feed.batches, self.feed.targets, rows).cache()
+        self.checked = checked_batches(self.feed.batches, self.feed.targets, rows)
         applied = self.checked.where((F.col("status") == "accepted") & (F.col("rows") > 0))
         if self.as_of is not None:
             applied = applied.where(F.col("submitted_at") <= F.lit(self.as_of).cast("timestamp"))
-        self.lineage = lineage(applied).cache()
+        self.lineage = lineage(applied)
 
     def facts(self) -> DataFrame:
         """The current facts: every surviving row, repeats kept."""
-        alive = broadcast_if_small(
+        alive = (
             self.lineage.where(F.col("killed_by").isNull()).select("batch_id", "table_name", "date")
         )
         return self.feed.rows.join(alive, "batch_id").select(*FACT_COLUMNS)

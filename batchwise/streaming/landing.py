@@ -41,7 +41,7 @@ def _lookup(batches: DataFrame, targets: DataFrame, any_mode: bool = True, need_
         ok = ok & F.col("date").isNotNull()
     if not any_mode:
         ok = ok & F.col("mode").isin(*LOAD_MODES)
-    return F.broadcast(c.where(ok).select("batch_id", "table_name", "date", "submitted_at"))
+    return c.where(ok).select("batch_id", "table_name", "date", "submitted_at")
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -62,7 +62,7 @@ def landing_facts(spark: SparkSession, landing: str, batches: DataFrame, targets
     facts = stream.join(_lookup(batches, targets), "batch_id").select(*FACT_COLUMNS)
     _run(facts.writeStream.format("parquet").partitionBy("table_name", "date")
          .option("path", f"{root}/facts"), f"{root}/_checkpoints/facts")
-    checked = F.broadcast(checked_batches(batches, targets).select(
+    checked = (checked_batches(batches, targets).select(
         "batch_id", "known_target", F.col("date").alias("_d"), F.lit(True).alias("_found")))
     bad = stream.join(checked, "batch_id", "left").where(
         F.col("_found").isNull() | ~F.col("known_target") | F.col("_d").isNull()

@@ -1,18 +1,20 @@
-"""A warehouse of Parquet catalog tables with safe write modes and a load log.
+"""A warehouse of Parquet tables with safe write modes and a load log.
 
-Tables are external (their files live under the warehouse root), so
-dropping a catalog entry never deletes data. Write modes:
+A warehouse is a root folder. Each table has a folder of numbered versions
+under it, and the newest version that was written completely is the table.
+Opening the same root again, also from another process, finds the tables as
+they were left. Write modes:
 
-* ``replace``: write a new version folder, then point the catalog entry at
-  it. A failed write leaves the previous version registered and readable;
-  the swap itself is a metadata change (one writer per table is assumed).
+* ``replace``: write a new version. Until its files are complete, readers get
+  the previous one, and a failed write changes nothing.
 * ``append``: add files to the current version; fails if the table is absent.
 * ``replace_dates``: dynamic partition overwrite of the batch's dates when
   the table is partitioned by ``date``; otherwise a replace of the table
   minus those dates plus the batch.
 
-The warehouse root comes from the session's ``spark.checkpoint.dir`` (a
-shared folder on a cluster), never a machine-local temporary folder.
+Tables are also entered in the session's catalog, for SQL. An entry that
+belongs to another root stays as it is, unless that root was a scratch
+workspace; the table is then reached through its warehouse only.
 """
 
 from __future__ import annotations
@@ -78,15 +80,6 @@ def workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/batchwise/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def partition_spec(partition_column: str | None) -> str | None:
-    """How a target is partitioned, in DDL terms: 'date', 'days(created_at)' or None."""
-    if partition_column == "date":
-        return "date"
-    if partition_column == "created_at_day":
-        return "days(created_at)"
-    return None
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, declared columns and the column its files are partitioned by."""
@@ -115,18 +108,56 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split(".", 1))
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if the path is there. Any failure other than its absence is raised."""
+    found, files = _hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet folder, or no rows if it was never written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """The newest complete version folder under ``base``: Spark marks a finished write."""
+    found, files = _hadoop_path(spark, base)
+    if not files.exists(found):
+        return None
+    names = sorted((entry.getPath().getName() for entry in files.listStatus(found)), reverse=True)
+    return next((f"{base}/{n}" for n in names if n.startswith("v-") and path_exists(spark, f"{base}/{n}/_SUCCESS")), None)
+
+
+def next_version(spark: SparkSession, base: str) -> str:
+    """A new folder that becomes the latest version once it is written."""
+    last = latest_version(spark, base)
+    number = int(last.rsplit("/", 1)[1].split("-")[1]) + 1 if last else 1
+    return f"{base}/v-{number:08d}-{uuid.uuid4().hex[:12]}"
+
+
+def _plain(path: str) -> str:
+    return path.removeprefix("file:").replace("//", "/").rstrip("/") + "/"
+
+
 class Warehouse:
-    """Catalog tables whose files live under one root folder."""
+    """Tables whose files live under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs: dict[str, TableSpec] = {}
-        self._locations: dict[str, str] = {}
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str) -> Warehouse:
-        return cls(spark, workspace(spark, label))
+    def open(cls, spark: SparkSession, root: str | None, label: str) -> Warehouse:
+        """The warehouse at ``root``, with the tables it holds; without a root, a new scratch workspace."""
+        return cls(spark, root or workspace(spark, label))
 
     # catalog ---------------------------------------------------------------
 
@@ -134,44 +165,42 @@ class Warehouse:
         return f"{self.root}/tables/{name.replace('.', '/')}"
 
     def location(self, name: str) -> str | None:
-        """Current data folder of a table registered under this root, else None."""
-        known = self._locations.get(name)
-        if known is not None and self.spark.catalog.tableExists(name):
-            return known
-        if not self.spark.catalog.tableExists(name):
-            return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
-        loc = next((r["data_type"] for r in rows if r["col_name"] == "Location"), None)
-        if loc and loc.replace("file:", "").startswith(self.root.replace("file:", "")):
-            return loc
-        return None
+        """Current data folder of a table under this root, else None."""
+        return latest_version(self.spark, self._base(name))
 
     def exists(self, name: str) -> bool:
         return self.location(name) is not None
 
-    def _release(self, name: str) -> None:
-        """Drop a catalog entry of the same name that belongs to another root (metadata only)."""
-        if not self.spark.catalog.tableExists(name) or self.exists(name):
-            return
-        kind = self.spark.catalog.getTable(name).tableType
-        if kind != "EXTERNAL":
-            raise RuntimeError(f"{name} is a managed table outside this warehouse; refusing to replace it")
-        self.spark.sql(f"DROP TABLE {_quote(name)}")
-        self._locations.pop(name, None)
+    def _may_enter(self, name: str) -> bool:
+        """True if the catalog has no entry of that name, or one of this root or a scratch workspace."""
+        if not self.spark.catalog.tableExists(name):
+            return True
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
+        held = _plain(next((r["data_type"] for r in rows if r["col_name"] == "Location"), ""))
+        scratch = f"{_plain(checkpoint_root(self.spark))}batchwise/"
+        if held.startswith((_plain(self.root), scratch)):
+            self.spark.sql(f"DROP TABLE {_quote(name)}")
+            return True
+        return False
 
     def _register(self, spec: TableSpec, path: str, recover: bool = True) -> None:
-        ns = spec.name.split(".", 1)[0] if "." in spec.name else None
-        if ns:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{ns}`")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.stored_schema.fields)
-        part = f"PARTITIONED BY (`{spec.partition_by}`)" if spec.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {_quote(spec.name)} ({cols}) USING parquet {part} LOCATION '{path}' "
-            "TBLPROPERTIES ('format-version' = '2')"
-        )
-        if spec.partition_by and recover:
-            self.spark.catalog.recoverPartitions(spec.name)
-        self._locations[spec.name] = path
+        """Enter a table version in the catalog. The table itself doesn't depend on it, so failures are only logged."""
+        try:
+            if "." in spec.name:
+                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{spec.name.split('.', 1)[0]}`")
+            if not self._may_enter(spec.name):
+                log.warning("%s is in the catalog with other files; %s is not entered", spec.name, path)
+                return
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.stored_schema.fields)
+            part = f"PARTITIONED BY (`{spec.partition_by}`)" if spec.partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {_quote(spec.name)} ({cols}) USING parquet {part} LOCATION '{path}' "
+                "TBLPROPERTIES ('format-version' = '2')"
+            )
+            if spec.partition_by and recover:
+                self.spark.catalog.recoverPartitions(spec.name)
+        except Exception as error:
+            log.warning("%s could not be entered in the catalog: %s", spec.name, error)
 
     def declare(self, spec: TableSpec) -> None:
         """Make a table's spec known without creating it (a replace creates it)."""
@@ -182,9 +211,8 @@ class Warehouse:
         self.specs[spec.name] = spec
         if self.exists(spec.name):
             return False
-        self._release(spec.name)
-        path = f"{self._base(spec.name)}/v-{uuid.uuid4().hex[:12]}"
-        # An empty write lays down the folder (and schema) the catalog entry points at.
+        path = next_version(self.spark, self._base(spec.name))
+        # An empty write lays down the folder (and schema) that is the table.
         self._write(spec, self.spark.createDataFrame([], spec.schema), path, "errorifexists")
         self._register(spec, path, recover=False)
         return True
@@ -225,15 +253,14 @@ class Warehouse:
         writer.save(path)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table: write a new version, then swap the catalog entry to it."""
+        """Replace the whole table by a new version."""
         spec = self.spec(name)
-        path = f"{self._base(name)}/v-{uuid.uuid4().hex[:12]}"
+        path = next_version(self.spark, self._base(name))
         self._write(spec, df, path, "errorifexists")
-        if self.spark.catalog.tableExists(name):
-            self._release(name)
-            if self.exists(name):
-                self.spark.sql(f"DROP TABLE {_quote(name)}")
-        self._locations.pop(name, None)
+        self._register(spec, path)
+
+    def _refresh(self, spec: TableSpec, path: str) -> None:
+        """Let the catalog see new partitions and files of the current version."""
         self._register(spec, path)
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -243,8 +270,7 @@ class Warehouse:
             raise RuntimeError(f"cannot append: table {name} does not exist")
         spec = self.spec(name)
         self._write(spec, df, loc, "append")
-        if spec.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+        self._refresh(spec, loc)
 
     def replace_dates(self, name: str, df: DataFrame, dates: list[str]) -> None:
         """Make the table's rows of ``dates`` exactly df's rows; other dates untouched."""
@@ -254,7 +280,7 @@ class Warehouse:
             raise RuntimeError(f"table {name} does not exist")
         if spec.partition_by == "date":
             self._write(spec, df, loc, "overwrite", dynamic=True)
-            self.spark.catalog.recoverPartitions(name)
+            self._refresh(spec, loc)
             return
         keep = self.read(name).where(~F.col("date").isin(*dates))
         self.replace(name, keep.unionByName(self._shape(spec, df), allowMissingColumns=True))
@@ -266,10 +292,7 @@ class Warehouse:
         return f"{self.root}/_meta/load_log"
 
     def load_log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG).parquet(self.log_path)
-        except Exception:
-            return self.spark.createDataFrame([], LOG)
+        return read_or_empty(self.spark, self.log_path, LOG)
 
     def next_load_id(self, name: str) -> int:
         last = self.load_log().where(F.col("table_name") == name).agg(F.max("load_id")).first()[0]
@@ -297,35 +320,51 @@ def partition_counts(spec: TableSpec, df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(log_partition(spec).alias("partition_value")).agg(F.count(F.lit(1)).alias(column))
 
 
-def write_with_log(wh: Warehouse, name: str, mode: str, df: DataFrame, batch_id: int | None = None) -> int:
-    """Write df into a facts table by write mode and log rows added and removed per partition."""
+def write_with_log(
+    wh: Warehouse, name: str, mode: str, df: DataFrame, batch_id: int | None = None, fallback: str | None = None
+) -> str:
+    """Write df into a facts table by write mode, and log rows added and removed per partition.
+
+    The rows are computed once, into a staging folder. If the write fails and ``fallback`` names
+    another mode, that one is used. Returns the mode that was used; a failure of the log is raised.
+    """
+    if mode not in ("append", "replace", "replace_dates"):
+        raise ValueError(f"unknown write mode {mode!r}")
     spec = wh.spec(name)
-    added = partition_counts(spec, df, "added_records")
+    staged = f"{wh.root}/_staging/rows-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(staged)
+    df = wh.spark.read.schema(df.schema).parquet(staged)
+    added = partition_counts(spec, df, "added_records").checkpoint()
     dates = [r[0] for r in df.select("date").distinct().collect()]
-    if mode == "append":
-        removed = None
-    elif mode == "replace_dates":
-        removed = partition_counts(spec, wh.read(name).where(F.col("date").isin(*dates)), "removed_records")
-    elif mode == "replace":
-        removed = partition_counts(spec, wh.read(name), "removed_records")
-    else:
-        raise ValueError(f"unknown write mode {mode!r}")
-    if removed is not None:
-        removed = removed.withColumnRenamed("partition_value", "_rp")
-        counts = added.join(removed, F.col("partition_value").eqNullSafe(F.col("_rp")), "full").select(
-            F.coalesce("partition_value", "_rp").alias("partition_value"),
-            F.coalesce("added_records", F.lit(0)).alias("added_records"),
-            F.coalesce("removed_records", F.lit(0)).alias("removed_records"),
-        )
-    else:
-        counts = added.withColumn("removed_records", F.lit(0))
-    # The counts must describe the table before the write changes it, so they
-    # are checkpointed to the shared checkpoint folder (not recomputed later).
-    counts = counts.checkpoint(eager=True)
-    if mode == "append":
-        wh.append(name, df)
-    elif mode == "replace_dates":
-        wh.replace_dates(name, df, dates)
-    else:
-        wh.replace(name, df)
-    return wh.record_load(name, mode, counts, batch_id)
+    none = added.limit(0).withColumnRenamed("added_records", "removed_records")
+    removed = none
+    if mode != "append":
+        old = wh.read(name) if wh.exists(name) else wh.spark.createDataFrame([], spec.stored_schema)
+        old = old.where(F.col("date").isin(*dates)) if mode == "replace_dates" else old
+        # The counts must describe the table before the write changes it.
+        removed = partition_counts(spec, old, "removed_records").checkpoint()
+
+    def write(how: str) -> None:
+        if how == "append":
+            wh.append(name, df)
+        elif how == "replace_dates":
+            wh.replace_dates(name, df, dates)
+        else:
+            wh.replace(name, df)
+
+    try:
+        write(mode)
+    except Exception as error:
+        if fallback is None:
+            raise
+        log.warning("%s of %s failed (%s); using %s instead", mode, name, error, fallback)
+        mode, removed = fallback, none
+        write(mode)
+    removed = removed.withColumnRenamed("partition_value", "_rp")
+    counts = added.join(removed, F.col("partition_value").eqNullSafe(F.col("_rp")), "full").select(
+        F.coalesce("partition_value", "_rp").alias("partition_value"),
+        F.coalesce("added_records", F.lit(0)).alias("added_records"),
+        F.coalesce("removed_records", F.lit(0)).alias("removed_records"),
+    )
+    wh.record_load(name, mode, counts, batch_id)
+    return mode

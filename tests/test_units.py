@@ -151,7 +151,7 @@ def _facts(spark, rows):
 
 
 def test_write_modes_and_log(spark):
-    wh = Warehouse.fresh(spark, "unit-modes")
+    wh = Warehouse.open(spark, None, "unit-modes")
     name = "unit_ns.facts"
     wh.create(facts_spec(name, "date"))
     ts = datetime(2024, 1, 14, 12, tzinfo=UTC)
@@ -173,7 +173,7 @@ def test_write_modes_and_log(spark):
 
 
 def test_append_requires_table_and_failed_replace_keeps_table(spark):
-    wh = Warehouse.fresh(spark, "unit-fail")
+    wh = Warehouse.open(spark, None, "unit-fail")
     with pytest.raises(RuntimeError):
         wh.create(facts_spec("unit_ns.other", "date")) and None
         wh.specs["unit_ns.missing"] = facts_spec("unit_ns.missing", "date")
@@ -191,7 +191,7 @@ def test_append_requires_table_and_failed_replace_keeps_table(spark):
 
 
 def test_day_partition_pruning(spark):
-    wh = Warehouse.fresh(spark, "unit-days")
+    wh = Warehouse.open(spark, None, "unit-days")
     from batchwise.jobs.loads import FACTS_WITH_BATCH, scan_day_range
     from batchwise.tables.warehouse import TableSpec, DAY_COLUMN
     name = "unit_ns.days"
@@ -207,7 +207,7 @@ def test_day_partition_pruning(spark):
 
 
 def test_select_day_prunes_partitions(spark):
-    wh = Warehouse.fresh(spark, "unit-prune")
+    wh = Warehouse.open(spark, None, "unit-prune")
     name = "unit_ns.pruned"
     wh.create(facts_spec(name, "date"))
     ts = datetime(2024, 1, 1, tzinfo=UTC)
@@ -222,7 +222,7 @@ def test_select_day_prunes_partitions(spark):
 def test_keyed_merge_keeps_newest_and_is_idempotent(spark):
     from batchwise.jobs.loads import MERGED_STATS, merge_keyed
 
-    wh = Warehouse.fresh(spark, "unit-merge")
+    wh = Warehouse.open(spark, None, "unit-merge")
     path = f"{wh.root}/merged"
     newer = spark.createDataFrame([("t", "d1", 2, 2.0, 1.0, 20), ("t", "d2", 1, 1.0, 1.0, 5)], MERGED_STATS)
     older = spark.createDataFrame([("t", "d1", 9, 9.0, 9.0, 10)], MERGED_STATS)
