@@ -18,7 +18,7 @@ from batchwise.tables.warehouse import workspace
 #: Most bytes of text that one call of a text function gets, unless a single text is longer.
 CHUNK_BYTES = 16 << 20
 #: Most values that a Remembered keeps.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class Remembered(dict):
