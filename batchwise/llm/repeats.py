@@ -141,18 +141,21 @@ def _window_rows(runs: DataFrame, size: int) -> DataFrame:
 def repeated_spans(keyed: DataFrame, size: int) -> DataFrame:
     """Stretches (row, start, end) of windows that stand more than once. They may overlap."""
     runs = saved(_run_rows(keyed, size))
+    runs = saved(runs.join(_repeated(runs, "anchor"), "anchor"))
     one = F.min(F.struct("row", "start", "count")).alias("one")
-    kinds = runs.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), one)
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > 1)
+    kinds = saved(runs.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), one))
     twice = kinds.where(F.col("copies") > 1).select("anchor", "whole")
     whole = runs.join(twice, ["anchor", "whole"]).select("row", "start", (F.col("start") + F.col("count") - 1 + size).alias("end"))
-    open_runs = kinds.join(shared, "anchor", "left_semi").select("one.*").groupBy("row")
+    open_runs = kinds.join(_repeated(kinds, "anchor"), "anchor").select("one.*").groupBy("row")
     open_runs = open_runs.agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
-    texts = keyed.select("row", "body").join(open_runs, "row")
-    windows = saved(_window_rows(texts, size))
-    again = windows.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    single = windows.join(again, "hash").select("row", "start", (F.col("start") + size).alias("end"))
-    return whole.union(single)
+    windows = saved(_window_rows(keyed.select("row", "body").join(open_runs, "row"), size))
+    single = windows.join(saved(_repeated(windows, "hash")), "hash").select("row", "start", (F.col("start") + size).alias("end"))
+    return saved(whole).union(saved(single))
+
+
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    """Values of a column that more than one row has."""
+    return rows.groupBy(column).count().where(F.col("count") > 1).select(column)
 
 
 def _kept(data: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple[bytes, int]:

@@ -19,6 +19,8 @@ from batchwise.tables.warehouse import workspace
 CHUNK_BYTES = 16 << 20
 #: Most values that a Remembered keeps.
 REMEMBERED = 250_000
+#: The setting by which Spark removes shuffle files at the end of a query instead of some time later.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Remembered(dict):
@@ -38,11 +40,18 @@ class Remembered(dict):
 def saved(frame: DataFrame) -> DataFrame:
     """The frame, computed once and kept as Parquet in the session's shared checkpoint folder.
 
-    This takes a fraction of the room of `checkpoint()`, which doesn't compress. The files stay there.
+    This takes a fraction of the room of `checkpoint()`, which doesn't compress. The files stay there;
+    what was shuffled to compute them is dropped once they are written.
     """
-    path = workspace(frame.sparkSession, "saved")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = workspace(spark, "saved")
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        frame.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def _chunks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
