@@ -149,13 +149,16 @@ def repeated_spans(keyed: DataFrame, size: int) -> DataFrame:
     open_runs = kinds.join(_repeated(kinds, "anchor"), "anchor").select("one.*").groupBy("row")
     open_runs = open_runs.agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
     windows = saved(_window_rows(keyed.select("row", "body").join(open_runs, "row"), size))
-    single = windows.join(saved(_repeated(windows, "hash")), "hash").select("row", "start", (F.col("start") + size).alias("end"))
+    single = windows.join(_repeated(windows, "hash"), "hash").select("row", "start", (F.col("start") + size).alias("end"))
     return saved(whole).union(saved(single))
 
 
 def _repeated(rows: DataFrame, column: str) -> DataFrame:
-    """Values of a column that more than one row has."""
-    return rows.groupBy(column).count().where(F.col("count") > 1).select(column)
+    """Values of a column that more than one row has.
+
+    They are saved, as Spark splits a frequent value in a join only if neither side is grouped in the same stage.
+    """
+    return saved(rows.groupBy(column).count().where(F.col("count") > 1).select(column))
 
 
 def _kept(data: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple[bytes, int]:
