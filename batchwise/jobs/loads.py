@@ -710,3 +710,30 @@ def upsert_stats(spark: SparkSession, data_dir: str, root: str | None = None) ->
     wh = Warehouse.open(spark, root, "upsert-stats")
     updates = merged_stats(Replay(feed)).select(*MERGED_STATS.fieldNames())
     return merge_keyed(wh, f"{wh.root}/merged_stats", updates, ["table_name", "date"], "batch_id")
+
+
+def upsert_latest_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge newly delivered batches into a table that holds the latest version of each record.
+
+    The batches merged are listed once the table is written. After a failure in between they are merged
+    again, which changes nothing. A batch without rows is looked at again in the next run.
+    """
+    feed = Feed(spark, data_dir)
+    wh = Warehouse.open(spark, root, "latest-facts")
+    path, listed = f"{wh.root}/latest_facts", f"{wh.root}/latest_facts_batches"
+    checked = checked_batches(feed.batches, feed.targets, feed.rows)
+    new = checked.where((F.col("status") == "accepted") & (F.col("rows") > 0)).select("batch_id")
+    if latest_version(spark, listed):
+        new = new.join(spark.read.schema("batch_id long").parquet(f"{listed}/v-*"), "batch_id", "left_anti")
+    new = new.checkpoint()
+    current = latest_version(spark, path)
+    if current is None or not new.isEmpty():
+        order = ("submitted_at", "received_at")
+        batches = feed.batches.join(new, "batch_id", "left_semi")
+        merged = fx.latest_versions(fd.loadable_rows(feed.rows, batches, feed.targets, any_mode=False), *order)
+        if current:
+            merged = fx.latest_versions(spark.read.parquet(current).unionByName(merged), *order)
+        current = next_version(spark, path)
+        merged.write.parquet(current)
+        new.write.parquet(next_version(spark, listed))
+    return spark.read.parquet(current).drop("submitted_at", "received_at")

@@ -86,11 +86,6 @@ def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.missing_dates(f.batches, f.targets, f.rows)
 
 
-def upsert_latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = Feed(spark, data_dir)
-    return fx.latest_versions(fd.loadable_rows(f.rows, f.batches, f.targets, any_mode=False))
-
-
 # Current facts ---------------------------------------------------------------
 
 def current_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -381,8 +381,8 @@ def facts_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(stamped: DataFrame) -> DataFrame:
-    """One row per (table_name, id): the latest delivered version of the record.
+def latest_versions(stamped: DataFrame, *also: str) -> DataFrame:
+    """One row per (table_name, id): the latest delivered version of the record, with columns of the order in ``also``.
 
     Latest is the max of (submitted_at, batch_id, received_at, value, name,
     created_at) with NULLs least and NaN greatest, Spark's own struct order;
@@ -396,6 +396,6 @@ def latest_versions(stamped: DataFrame) -> DataFrame:
         .select(
             "table_name", "id", F.col("_l.name").alias("name"), F.col("_l.value").alias("value"),
             F.col("_l.created_at").alias("created_at"), F.col("_l.batch_id").alias("batch_id"),
-            F.col("_l.date").alias("date"),
+            F.col("_l.date").alias("date"), *[F.col(f"_l.{c}").alias(c) for c in also],
         )
     )

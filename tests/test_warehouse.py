@@ -152,3 +152,18 @@ def test_a_changed_feed_is_seen_at_once(spark, sf001, tmp_path):
     duckdb.sql(f"COPY ({few}) TO '{folder}/feed_batches.parquet' (FORMAT parquet)")
     spark.catalog.refreshByPath(folder)
     assert reports.daily_stats_range(spark, folder).count() < before
+
+
+def test_latest_facts_merge_only_new_batches(spark, sf001, root, tmp_path):
+    early = tmp_path / "early"
+    shutil.copytree(sf001, early, copy_function=shutil.copyfile)
+    half = Feed(spark, sf001).batches.where("batch_id % 2 = 0").toPandas()
+    half.astype({"attempt": "Int32", "declared_rows": "Int64"}).to_parquet(
+        early / "feed_batches.parquet", coerce_timestamps="us", index=False
+    )
+    want = {tuple(map(str, r)) for r in loads.upsert_latest_facts(spark, sf001).collect()}
+    first = {tuple(map(str, r)) for r in loads.upsert_latest_facts(spark, os.fspath(early), root=root).collect()}
+    assert first and first != want
+    for _ in range(2):
+        assert {tuple(map(str, r)) for r in loads.upsert_latest_facts(spark, sf001, root=root).collect()} == want
+        assert len(os.listdir(f"{root}/latest_facts")) == 2
