@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwise.llm.texts import map_texts
+from batchwise.llm.texts import map_texts, saved
 
 #: Words are runs of digits, letters a to z and characters outside ASCII, as UTF-8 bytes.
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -131,21 +131,23 @@ def find_contamination(
     text), `longest_match` and `match_start` (longest run of hit words, and where it starts).
 
     Null and wordless texts have no words, and neither match nor are matched. An item without id adds
-    hits but no name. A benchmark of any size is searched in blocks of `block_bytes`, one after the
-    other, so memory in a task stays bounded.
+    hits but no name. A benchmark of any size is searched in blocks of `block_bytes`. Each block but the
+    last is a job of its own, whose result is saved for the next, so memory stays bounded.
     """
-    context = docs.sparkSession.sparkContext
     blocks = _blocks(benchmark, item_id, item_text, block_bytes)
-    indexes = [context.broadcast(BenchmarkSuffixes(block, window)) for block in blocks]
-    found = docs
-    for number, index in enumerate(indexes):
-        also = ("hit_bits", "item_ids") if number else ()
+    block, found, also = next(blocks), docs, ()
+    while block is not None:
+        following = next(blocks, None)
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkSuffixes(block, window))
 
         def make(index=index):
             return lambda texts, bits=None, items=None: _search_texts(index.value, texts, bits, items)
 
-        gone = drop if number == len(indexes) - 1 else ()
-        found = map_texts(found, text, RESULTS, make, drop=gone, also=also)
+        found = map_texts(found, text, RESULTS, make, drop=drop if following is None else (), also=also)
+        if following is not None:
+            found = saved(found)
+            index.unpersist()
+        block, also = following, ("hit_bits", "item_ids")
     return found.drop("hit_bits")
 
 

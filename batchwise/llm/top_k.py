@@ -17,8 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchwise.llm.texts import saved
+from batchwise.tables.warehouse import workspace
+
 #: Most queries that are searched in one pass over the vectors, and vectors that set the first bounds.
 QUERY_BLOCK, HEAD = 20_000, 2_000
+CANDIDATES = "query_id long, vec_id long, score long"
 #: Vectors compared at once within a task.
 STEP = 256
 
@@ -106,7 +110,7 @@ def _search_block(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, rota
         query, score, vector = search.found
         yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(vector), pa.array(score)], names=["query_id", "vec_id", "score"])
 
-    return vectors.select("vec_id", "vector").mapInArrow(run, "query_id long, vec_id long, score long")
+    return vectors.select("vec_id", "vector").mapInArrow(run, CANDIDATES)
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -117,22 +121,24 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     id. Rows whose id or vector is null take no part, shorter vectors count as ending in zeros, and
     rows that repeat a query's id are asked once. If there are fewer than k other rows, all are returned.
 
-    The driver holds one block of queries and the longest vectors at a time. Each task returns only
+    The sorted vectors are saved once, and each block of queries is a job over them whose candidates are
+    saved too, so the driver holds one block and the longest vectors at a time. Each task returns only
     vectors that reach the bounds set by those.
     """
     vectors = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull())
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     vectors = vectors.select("vec_id", "vector", length.alias("length"))
-    ordered = vectors.repartitionByRange(F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length"), "vec_id")
+    ordered = saved(vectors.repartitionByRange(F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length"), "vec_id"))
     width = max(1, vectors.agg(F.max(F.size("vector"))).first()[0] or 1)
     longest = vectors.orderBy(F.desc("length"), "vec_id").limit(HEAD).select("vec_id", "vector").collect()
     head = np.array([row[0] for row in longest], dtype=np.int64), _matrix([row[1] for row in longest], width)
     rotation = np.linalg.svd(head[1].T @ head[1])[0]
-    found = None
+    spark = vectors.sparkSession
+    path = workspace(spark, "top-products")
     for block in _query_blocks(vectors.where(is_query).dropDuplicates(["vec_id"])):
         ids, queries = np.array([row[0] for row in block], dtype=np.int64), _matrix([row[1] for row in block], width)
-        part = _search_block(ordered, ids, queries, rotation, head, k)
-        found = part if found is None else found.union(part)
+        _search_block(ordered, ids, queries, rotation, head, k).write.mode("append").parquet(path)
+    found = spark.read.schema(CANDIDATES).parquet(path)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -2,12 +2,16 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from batchwise.llm import top_k
 from batchwise.llm.top_k import top_inner_products, whole_components
 
 
-def test_scores_match_a_sort_with_ties_and_odd_rows(spark):
+@pytest.mark.parametrize("block", [20_000, 4])  # all queries in one block, and in several
+def test_scores_match_a_sort_with_ties_and_odd_rows(spark, monkeypatch, block):
+    monkeypatch.setattr(top_k, "QUERY_BLOCK", block)
     draw = random.Random(1)
     data = [(i, [draw.uniform(-1, 1) for _ in range(6)]) for i in range(300)]
     data += [(i, data[7][1]) for i in range(300, 340)]  # equal vectors, which tie
