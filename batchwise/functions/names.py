@@ -2,8 +2,9 @@
 
 clean_name = NFC form, surrounding white space removed, inner runs of white
 space collapsed to one space, lower-cased. NULL stays NULL. Spark has no
-Unicode normaliser, so NFC is a small vectorised pandas UDF; callers apply it
-to distinct names after aggregation, never to every row.
+Unicode normaliser, so NFC is a small vectorised pandas UDF. Reports apply it to
+distinct names after aggregation; only the job that stores clean rows needs it on
+every row.
 """
 
 from __future__ import annotations

@@ -160,11 +160,15 @@ def describe_table(spark: SparkSession, data_dir: str, table: str | None = None,
 # Extract and analyze -------------------------------------------------------------
 
 def extract(wh: Warehouse, feed: Feed, batch_id: int) -> DataFrame:
-    """Stamp a batch with its run date and write it into its target by the batch's write mode."""
+    """Stamp a batch with its run date and write it into its target by the batch's write mode.
+
+    A batch without rows, or one that was taken back in this warehouse, writes nothing.
+    """
     b = batch_info(feed, batch_id)
     if b["mode"] not in LOAD_MODES:
         raise BadArgument(f"batch {batch_id} has unknown write mode {b['mode']!r}")
-    if b["rows"] == 0:
+    undone = undone_batches(wh)
+    if b["rows"] == 0 or (undone is not None and not undone.where(F.col("batch_id") == batch_id).isEmpty()):
         return wh.spark.createDataFrame([], FACTS)
     name, rows = b["table_name"], batch_rows(feed, batch_id, b["date"])
     wh.create(facts_spec(name, b["partition_column"]))
@@ -214,27 +218,38 @@ def ensure_facts(wh: Warehouse, feed: Feed, info: dict) -> None:
         load_current_facts(wh, feed, only=[spec.name])
 
 
+def undone_path(wh: Warehouse) -> str:
+    return f"{wh.root}/undone_batches"
+
+
+def undone_batches(wh: Warehouse) -> DataFrame | None:
+    """Ids of the batches that were taken back in this warehouse; None if there are none."""
+    listed = latest_version(wh.spark, undone_path(wh))
+    return wh.spark.read.schema("batch_id long").parquet(listed) if listed else None
+
+
+def replace_targets(wh: Warehouse, rows: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
+    """Replace one table for each target by its part of ``rows``, which are computed once and returned."""
+    staged = f"{wh.root}/_staging/targets-{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy("table_name").parquet(staged)
+    fields = sorted(rows.schema.fields, key=lambda field: field.name == "table_name")
+    rows = wh.spark.read.schema(T.StructType(fields)).parquet(staged)
+    for target, spec in specs.items():
+        wh.declare(spec)
+        wh.replace(spec.name, rows.where(F.col("table_name") == target))
+    return rows
+
+
 def load_current_facts(wh: Warehouse, feed: Feed, only: list[str] | None = None) -> Replay:
     """Write every target's current facts (the replay of all batches) into the warehouse, with its load log."""
-    replay = Replay(feed)
-    staged = f"{wh.root}/_staging/current_facts-{uuid.uuid4().hex[:12]}"
-    facts = replay.facts()
+    replay = Replay(feed, without=undone_batches(wh))
+    facts, chosen = replay.facts(), targets(feed)
     if only is not None:
-        facts = facts.where(F.col("table_name").isin(*only))
-    facts.write.mode("errorifexists").partitionBy("table_name").parquet(staged)
-    staged_schema = T.StructType(
-        [f for f in replay.facts().schema.fields if f.name != "table_name"]
-        + [T.StructField("table_name", T.StringType())]
-    )
-    current = wh.spark.read.schema(staged_schema).parquet(staged)
-    for t in targets(feed):
-        if only is not None and t["table_name"] not in only:
-            continue
-        wh.declare(facts_spec(t["table_name"], t["partition_column"]))
-        wh.replace(t["table_name"], current.where(F.col("table_name") == t["table_name"]))
+        facts, chosen = facts.where(F.col("table_name").isin(*only)), [t for t in chosen if t["table_name"] in only]
+    specs = {t["table_name"]: facts_spec(t["table_name"], t["partition_column"]) for t in chosen}
+    wh.current_facts = replace_targets(wh, facts, specs)
     loaded = replay.lineage if only is None else replay.lineage.where(F.col("table_name").isin(*only))
     replay_log(loaded).write.mode("append").parquet(wh.log_path)
-    wh.current_facts = current
     return replay
 
 
@@ -271,7 +286,8 @@ def daily_run(spark: SparkSession, data_dir: str, day: str | None = None, transf
     at = run_time(spark)
     wh = Warehouse.open(spark, root, "daily")
     todays = checked.where((F.col("status") == "accepted") & (F.col("date") == day) & (F.col("rows") > 0))
-    lin = lineage(todays)
+    undone = undone_batches(wh)
+    lin = lineage(todays if undone is None else todays.join(undone, "batch_id", "left_anti"))
     alive = lin.where(F.col("killed_by").isNull()).select("batch_id", "table_name")
     rows = feed.rows.join(alive, "batch_id").select("table_name", *FACT_OUT[:3], F.lit(day).alias("date"), "created_at")
     loaded = [r["table_name"] for r in alive.select("table_name").distinct().collect()]

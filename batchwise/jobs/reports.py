@@ -95,10 +95,10 @@ def current_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_day_rows(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """One date's current facts; by default the most recent date any target holds."""
-    facts = current_facts(spark, data_dir)
+    replay = Replay(Feed(spark, data_dir))
     if day is None:
-        day = facts.agg(F.max("date")).first()[0]
-    return fx.select_day_rows(facts, day)
+        day = replay.alive().agg(F.max("date")).first()[0]
+    return fx.select_day_rows(replay.facts(), day)
 
 
 def daily_stats_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,14 +199,7 @@ def facts_diff(spark: SparkSession, data_dir: str, t1=None, t2=None) -> DataFram
     feed = Feed(spark, data_dir)
     if t1 is None or t2 is None:
         t1, t2 = _default_moments(feed)
-    return fx.facts_diff(Replay(feed, as_of=t1).facts(), Replay(feed, as_of=t2).facts())
-
-
-def incremental_stats(spark: SparkSession, data_dir: str, watermark=None) -> DataFrame:
-    feed = Feed(spark, data_dir)
-    if watermark is None:
-        watermark = _default_moments(feed)[1]
-    return hs.incremental_stats(Replay(feed), watermark)
+    return hs.facts_diff(Replay(feed, as_of=t1), Replay(feed, as_of=t2))
 
 
 def replay_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +213,12 @@ def _log_files(spark: SparkSession, data_dir: str):
     return f.load_log, f.file_listing
 
 
+def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads, partitions and rows of every table in the given load log and in the feed's own."""
+    f = Feed(spark, data_dir)
+    return st.warehouse_overview(f.load_log, Replay(f).load_log(), f.targets)
+
+
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.file_inventory(*_log_files(spark, data_dir))
 

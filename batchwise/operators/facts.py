@@ -365,20 +365,10 @@ def anomalous_days(facts: DataFrame, window_days: int = 28, min_history: int = 7
     )
 
 
-def facts_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows whose multiplicity differs between two fact snapshots, as 'added' or 'removed' copies."""
-    cols = ["table_name", "batch_id", "id", "name", "value", "date", "created_at"]
-    net = (
-        after.select(*cols, F.lit(1).alias("_w"))
-        .unionByName(before.select(*cols, F.lit(-1).alias("_w")))
-        .groupBy(*cols)
-        .agg(F.sum("_w").alias("_net"))
-        .where(F.col("_net") != 0)
-    )
-    return net.select(
-        F.when(F.col("_net") > 0, "added").otherwise("removed").alias("change"), *cols,
-        F.abs("_net").cast("long").alias("copies"),
-    )
+def clean_rows(facts: DataFrame) -> DataFrame:
+    """Facts with clean names, where rows that are equal but for their batch count as one, with ``copies``."""
+    columns = ["table_name", "date", "id", "name", "value", "created_at"]
+    return facts.withColumn("name", clean_name("name")).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def latest_versions(stamped: DataFrame, *also: str) -> DataFrame:

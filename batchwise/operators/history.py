@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwise.functions.stats import day_stats
-from batchwise.plans.batches import Replay
+from batchwise.plans.batches import FACT_COLUMNS, Replay
 
 DAY = ["table_name", "date"]
 
@@ -33,7 +33,11 @@ def touched_since(replay: Replay, watermark) -> DataFrame:
 
 def incremental_stats(replay: Replay, watermark) -> DataFrame:
     """Fresh statistics for the keys touched since ``watermark``; keys left without rows are deleted."""
-    keys = touched_since(replay, watermark)
+    return stats_of_days(replay, touched_since(replay, watermark))
+
+
+def stats_of_days(replay: Replay, keys: DataFrame) -> DataFrame:
+    """Statistics of the current facts for each (table_name, date) in ``keys``; ``deleted`` if there are none."""
     facts = replay.facts().join(keys, DAY)
     stats = facts.groupBy(*DAY).agg(*day_stats())
     return keys.join(stats, DAY, "left").select(
@@ -44,6 +48,24 @@ def incremental_stats(replay: Replay, watermark) -> DataFrame:
     )
 
 
+def changed_batches(before: Replay, after: Replay) -> DataFrame:
+    """Batches whose rows are in the facts of only one of two replays; ``added`` if of the second."""
+    old, new = before.alive().withColumn("_old", F.lit(True)), after.alive().withColumn("_new", F.lit(True))
+    both = old.join(new, ["batch_id", *DAY], "full").where(F.col("_old").isNull() | F.col("_new").isNull())
+    return both.select("batch_id", *DAY, F.col("_old").isNull().alias("added"))
+
+
+def facts_diff(before: Replay, after: Replay) -> DataFrame:
+    """Distinct rows that only one of two replays has, as 'added' or 'removed', with their copies.
+
+    A batch's rows are in the facts all together or not at all, so only rows of changed batches are grouped.
+    """
+    rows = before.feed.rows.join(changed_batches(before, after), "batch_id").groupBy("added", *FACT_COLUMNS)
+    return rows.agg(F.count(F.lit(1)).alias("copies")).select(
+        F.when(F.col("added"), "added").otherwise("removed").alias("change"), *FACT_COLUMNS, "copies"
+    )
+
+
 def merged_stats(replay: Replay) -> DataFrame:
     """The statistics table kept current by merging (table, date) after every applied batch.
 

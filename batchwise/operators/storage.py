@@ -293,3 +293,27 @@ def compaction_history(log: DataFrame, files: DataFrame) -> DataFrame:
     return joined.fillna(0, sizes).select(
         *key, "loaded_at", "partitions", *sizes, (F.col("files_after") - F.col("files_before")).alias("file_change")
     )
+
+
+def warehouse_overview(given_log: DataFrame, feed_log: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per log (origin 'given' or 'feed') and table: its loads, the last one, partitions and rows.
+
+    Registered targets without loads get a 'feed' row with zeros. Repeated log rows count once.
+    """
+    columns = ["table_name", "load_id", "operation", "loaded_at", "partition_value", "added_records", "removed_records"]
+    log = given_log.select(F.lit("given").alias("origin"), *columns).distinct()
+    log = log.unionByName(feed_log.select(F.lit("feed").alias("origin"), *columns))
+    table = ["origin", "table_name"]
+    per_load = log.groupBy(*table, "load_id").agg(F.min("operation").alias("operation"), F.min("loaded_at").alias("loaded_at"))
+    loads = per_load.groupBy(*table).agg(
+        F.count(F.lit(1)).alias("loads"), F.max(F.struct("load_id", "operation", "loaded_at")).alias("last")
+    )
+    held = log.groupBy(*table, "partition_value").agg(F.sum(F.col("added_records") - F.col("removed_records")).alias("rows"))
+    held = held.groupBy(*table).agg(F.count_if(F.col("rows") > 0).alias("partitions"), F.sum("rows").alias("rows"))
+    named = targets.select(F.lit("feed").alias("origin"), "table_name").distinct()
+    return loads.join(held, table).join(named, table, "full").select(
+        *table, F.coalesce("loads", F.lit(0)).cast("long").alias("loads"),
+        F.col("last.operation").alias("last_operation"), F.col("last.loaded_at").alias("last_loaded_at"),
+        F.coalesce("partitions", F.lit(0)).cast("long").alias("partitions"),
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+    )

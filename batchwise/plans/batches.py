@@ -100,11 +100,13 @@ class Replay:
     ``lineage`` has one row per applied batch: table_name, batch_id, load_id
     (1, 2, ... per target in application order), mode, date, rows,
     partition_column and killed_by (load_id of the batch that removes its
-    rows, NULL when they survive).
+    rows, NULL when they survive). Batches submitted after ``as_of`` or listed
+    in ``without`` (a frame of batch_id) count as never delivered.
     """
 
     feed: Feed
     as_of: object | None = None
+    without: DataFrame | None = None
 
     def __post_init__(self):
         rows = self.feed.rows
@@ -112,14 +114,17 @@ class Replay:
         applied = self.checked.where((F.col("status") == "accepted") & (F.col("rows") > 0))
         if self.as_of is not None:
             applied = applied.where(F.col("submitted_at") <= F.lit(self.as_of).cast("timestamp"))
+        if self.without is not None:
+            applied = applied.join(self.without, "batch_id", "left_anti")
         self.lineage = lineage(applied)
 
+    def alive(self) -> DataFrame:
+        """Batches whose rows are among the current facts, with their target and date."""
+        return self.lineage.where(F.col("killed_by").isNull()).select("batch_id", "table_name", "date")
+
     def facts(self) -> DataFrame:
         """The current facts: every surviving row, repeats kept."""
-        alive = (
-            self.lineage.where(F.col("killed_by").isNull()).select("batch_id", "table_name", "date")
-        )
-        return self.feed.rows.join(alive, "batch_id").select(*FACT_COLUMNS)
+        return self.feed.rows.join(self.alive(), "batch_id").select(*FACT_COLUMNS)
 
     def load_log(self) -> DataFrame:
         """The load log the replay writes: one row per applied batch and partition it touched."""

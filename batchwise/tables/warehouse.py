@@ -9,7 +9,7 @@ they were left. Write modes:
   the previous one, and a failed write changes nothing.
 * ``append``: add files to the current version; fails if the table is absent.
 * ``replace_dates``: dynamic partition overwrite of the batch's dates when
-  the table is partitioned by ``date``; otherwise a replace of the table
+  the table is partitioned by ``date`` and all of them have rows; otherwise a replace of the table
   minus those dates plus the batch.
 
 Tables are also entered in the session's catalog, for SQL. An entry that
@@ -278,11 +278,12 @@ class Warehouse:
         loc = self.location(name)
         if loc is None:
             raise RuntimeError(f"table {name} does not exist")
-        if spec.partition_by == "date":
+        # A dynamic overwrite leaves dates as they were that get no rows.
+        if spec.partition_by == "date" and {r[0] for r in df.select("date").distinct().collect()}.issuperset(dates):
             self._write(spec, df, loc, "overwrite", dynamic=True)
             self._refresh(spec, loc)
             return
-        keep = self.read(name).where(~F.col("date").isin(*dates))
+        keep = self.read(name).where(~F.coalesce(F.col("date").isin(*dates), F.lit(False)))
         self.replace(name, keep.unionByName(self._shape(spec, df), allowMissingColumns=True))
 
     # load log --------------------------------------------------------------
@@ -321,12 +322,13 @@ def partition_counts(spec: TableSpec, df: DataFrame, column: str) -> DataFrame:
 
 
 def write_with_log(
-    wh: Warehouse, name: str, mode: str, df: DataFrame, batch_id: int | None = None, fallback: str | None = None
+    wh: Warehouse, name: str, mode: str, df: DataFrame, batch_id: int | None = None, fallback: str | None = None,
+    dates: list[str] | None = None,
 ) -> str:
     """Write df into a facts table by write mode, and log rows added and removed per partition.
 
     The rows are computed once, into a staging folder. If the write fails and ``fallback`` names
-    another mode, that one is used. Returns the mode that was used; a failure of the log is raised.
+    another mode, that one is used. ``dates`` are those to replace, by default those of df. Returns the mode that was used; a failure of the log is raised.
     """
     if mode not in ("append", "replace", "replace_dates"):
         raise ValueError(f"unknown write mode {mode!r}")
@@ -335,7 +337,8 @@ def write_with_log(
     df.write.parquet(staged)
     df = wh.spark.read.schema(df.schema).parquet(staged)
     added = partition_counts(spec, df, "added_records").checkpoint()
-    dates = [r[0] for r in df.select("date").distinct().collect()]
+    if dates is None:
+        dates = [r[0] for r in df.select("date").distinct().collect()]
     none = added.limit(0).withColumnRenamed("added_records", "removed_records")
     removed = none
     if mode != "append":
