@@ -148,8 +148,9 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
-    Returns one row per input row: the id, the columns in `keep`, `bits` and `component_id`, the
-    smallest id in the group.
+    Returns one row per input row: the id, the columns in `keep`, `bits`, `root_bits` and `component_id`.
+    `root_bits` is a fingerprint that only this group has; `component_id` is the smallest id in the
+    group, which other groups may share if ids are null or repeat.
     Exact copies share a fingerprint and count once in the search, so their number adds no pairs.
     Null and wordless texts have fingerprint 0. Null ids are kept but never name a group, unless all
     of its ids are null. An empty input gives an empty result.
@@ -158,31 +159,34 @@ def group_near_duplicates(
     nodes = prints.groupBy("bits").agg(F.min(doc_id).alias("first")).checkpoint()
     links = fingerprint_links(nodes).checkpoint()
     groups = _components(nodes, links)
-    return prints.join(groups, "bits").select(doc_id, *keep, "bits", "component_id")
+    return prints.join(groups, "bits").select(doc_id, *keep, "bits", "root_bits", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3) -> DataFrame:
     """Keep one row of each near-duplicate group: one with the group's smallest id.
 
-    Rows that share an id count as one document. Only ids and text hashes are grouped; the texts of
-    the chosen rows are then read by a semi-join, and only rows that repeat both are compared whole.
+    Ids may be null or repeat: rows of different groups are kept whatever their ids. Only ids and text
+    hashes are grouped; the texts of the chosen rows are then read by a semi-join, and only rows that
+    repeat both are compared whole.
     """
     hashed = docs.withColumn("_text_hash", F.xxhash64(text))
     groups = group_near_duplicates(hashed, doc_id, text, words, keep=("_text_hash",))
-    heads = groups.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).groupBy("component_id", "_text_hash").count()
-    chosen = heads.groupBy("component_id").agg(F.min(F.struct("_text_hash", "count")).alias("head")).checkpoint()
-    chosen = chosen.select(F.col("component_id").alias("_id"), F.col("head._text_hash").alias("_hash"), "head.count")
+    heads = groups.where(F.col(doc_id).eqNullSafe(F.col("component_id")))
+    heads = heads.groupBy("root_bits", "component_id", "_text_hash").count()
+    head = F.min(F.struct("_text_hash", "count", "component_id")).alias("head")
+    chosen = heads.groupBy("root_bits").agg(head).checkpoint()
+    chosen = chosen.select(F.col("head.component_id").alias("_id"), F.col("head._text_hash").alias("_hash"), "head.count")
 
     def rows(wanted: DataFrame) -> DataFrame:
         same = hashed[doc_id].eqNullSafe(wanted["_id"]) & (hashed["_text_hash"] == wanted["_hash"])
-        return hashed.join(wanted, same, "left_semi").drop("_text_hash")
+        return hashed.join(wanted, same, "left_semi")
 
-    repeated = rows(chosen.where(F.col("count") > 1)).dropDuplicates([doc_id])
-    return rows(chosen.where(F.col("count") == 1)).unionByName(repeated)
+    repeated = rows(chosen.where(F.col("count") > 1)).dropDuplicates([doc_id, "_text_hash"])
+    return rows(chosen.where(F.col("count") == 1)).unionByName(repeated).drop("_text_hash")
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The smallest `first` that each fingerprint reaches over the links, as `component_id`.
+    """The smallest `first` that each fingerprint reaches over the links, as `component_id`, and whose it is.
 
     Each linked fingerprint points to the smallest neighbour known so far. A round takes the least
     pointer among the neighbours, then follows pointers one step further, so chains halve each time.
@@ -201,5 +205,6 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         moved = moved.select("bits", F.least("next", "further").alias("to"), "old").checkpoint()
         changed = moved.where(F.col("to") != F.col("old")).limit(1).count()
         state = moved.select("bits", "to")
-    named = state.select("bits", F.col("to.first").alias("least"))
-    return nodes.join(named, "bits", "left").select("bits", F.coalesce("least", "first").alias("component_id"))
+    named = state.select("bits", F.col("to.bits").alias("root"), F.col("to.first").alias("least"))
+    root, least = F.coalesce("root", "bits").alias("root_bits"), F.coalesce("least", "first").alias("component_id")
+    return nodes.join(named, "bits", "left").select("bits", root, least)
