@@ -17,8 +17,14 @@ from batchwise.tables.warehouse import checkpoint_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without text or without any letter."""
-    found = language.identify_languages(docs, language.fit_language_model(docs))
+    """Drop documents in no recognisable language: those without text or without any letter.
+
+    If no document has a language label, there is nothing to learn from, and letters alone decide.
+    """
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 

@@ -21,3 +21,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     found = {row.doc_id: row for row in corpus_pipeline.run(spark, os.fspath(tmp_path)).collect()}
     assert sorted(found) == [1, 6]
     assert found[1].n_tokens == len(found[1].token_ids) > 0
+
+
+def test_documents_without_language_labels_are_kept(spark):
+    texts = [prose(23, 20), "漢字", "123 !", "", None]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
