@@ -3,13 +3,15 @@
 Three forms count wherever they stand: values assigned to names like `password`, access keys, and
 long hexadecimal strings. Other keys have no form but look random. Each long string of letters and
 digits is therefore tested in the encoding that its characters suggest (hexadecimal, base 32, base 36
-or base 64):
+with or without separators, or base 64):
 
 * a chi-squared test that the characters use the alphabet evenly;
 * a runs test that low and high characters alternate as often as chance has it;
-* a serial-correlation test that neighbours are independent.
+* a serial-correlation test that neighbours are independent;
+* for letters of one case with separators, a test that digits are strewn in as often as chance has it.
+  Paths and names joined by separators are even, but their digits stand together as numbers.
 
-A random key passes all three. So would many short ordinary strings, which are too short to fail. The
+A random key passes all of them. So would many short ordinary strings, which are too short to fail. The
 second question is hence how likely an ordinary string of that length uses its alphabet so evenly.
 Those probabilities go through the Benjamini-Hochberg procedure, among strings of similar length, which
 bounds the share of ordinary strings among the finds.
@@ -30,16 +32,21 @@ HEX = r"[0-9a-f]{32,}"
 #: A string that may be a key without a known form: long, with at least one digit.
 CANDIDATE = r"(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{20,}"
 #: By encoding: what its strings look like, its alphabet, and how often two characters of an ordinary
-#: string in it are the same (a random string has 1 / alphabet size).
+#: string in it are the same (a random string has 1 / alphabet size). Each candidate fits at least one.
+#: The last value is the share of digits in a random string, or 0 if their places are not tested.
 ENCODINGS = (
-    (r"^([0-9]+[a-f]|[a-f]+[0-9])[0-9a-f]*$", "0123456789abcdef", 0.125),
-    (r"^([0-9]+[A-F]|[A-F]+[0-9])[0-9A-F]*$", "0123456789ABCDEF", 0.125),
-    (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.065),
-    (r"^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz", 0.065),
+    (r"^([0-9]+[a-f]|[a-f]+[0-9])[0-9a-f]*$", "0123456789abcdef", 0.125, 0.0),
+    (r"^([0-9]+[A-F]|[A-F]+[0-9])[0-9A-F]*$", "0123456789ABCDEF", 0.125, 0.0),
+    (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.065, 0.0),
+    (r"^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz", 0.065, 0.0),
+    (r"^[A-Z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0.065, 0.0),
+    (r"^[a-z0-9+/_-]+$", "0123456789abcdefghijklmnopqrstuvwxyz+/_-", 0.045, 0.25),
+    (r"^[A-Z0-9+/_-]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-", 0.045, 0.25),
     (
         r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
         0.05,
+        0.0,
     ),
 )
 #: Probabilities are counted in steps of a tenth of a power of ten, down to the last step.
@@ -118,6 +125,14 @@ def _order(span: Column) -> Column:
     return F.aggregate(ranks, start, step, finish)
 
 
+def _strewn(span: Column) -> Column:
+    """How far the number of changes between digits and other characters deviates, in standard deviations."""
+    n, both = F.length(span["found"]), span["digits"] * (1 - span["digits"])
+    changes = F.size(F.regexp_extract_all(span["found"], F.lit("[0-9]+|[^0-9]+"), F.lit(0))) - 1
+    spread = F.sqrt(4 * n * both * (1 - 3 * both) - 2 * both * (3 - 10 * both))
+    return F.when(span["digits"] > 0, F.abs(changes - 2 * (n - 1) * both) / spread).otherwise(0.0)
+
+
 def _judged(span: Column) -> Column:
     """Adds `step`: how unlikely an ordinary string is to be as even; -1 if a test of randomness fails."""
     n, size = F.length(span["found"]).cast("double"), F.length(span["alphabet"])
@@ -146,8 +161,9 @@ def _candidates(text: Column) -> Column:
 
     spans = _spans(text, CANDIDATE, "random")
     spans = F.transform(spans, lambda s: s.withField("alphabet", encoding(s, 1)).withField("ordinary", encoding(s, 2)))
-    spans = F.filter(spans, lambda s: s["alphabet"].isNotNull())
-    spans = F.transform(spans, lambda s: s.withField("squares", _evenness(s)).withField("order", _order(s)))
+    spans = F.transform(spans, lambda s: s.withField("digits", encoding(s, 3)))
+    spans = F.transform(spans, lambda s: s.withField("squares", _evenness(s)))
+    spans = F.transform(spans, lambda s: s.withField("order", F.greatest(_order(s), _strewn(s))))
     spans = F.transform(spans, _judged)
     return F.transform(spans, lambda s: s.withField("band", F.floor(F.log2(F.length(s["found"]))).cast("int")))
 
