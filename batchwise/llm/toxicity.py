@@ -3,7 +3,8 @@
 The lexicon holds words that labelled toxic texts have far more often than others. Its words form a trie.
 A Levenshtein automaton accepts what is at most one edit away from a word; run over the trie, it accepts
 what is at most one edit away from any word of the lexicon. The combined automaton's states are worked
-out when a text first needs them.
+out when a text first needs them. Letters joined by one digit or sign (as in `w0rd` or `w*rd`) are also
+matched as a whole, unless either side is a term by itself.
 
 A term inside quotation marks, or near a word that reports speech, is likely quoted. It counts
 separately, and a small logistic model weighs terms as they stand, misspelled terms and quoted ones.
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from batchwise.llm.quality import fit_logistic, logistic
 from batchwise.llm.texts import Remembered, label_sample, map_texts
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: A run of letters and, if one digit or sign joins it to more letters, that sign and those letters.
+#: Apostrophes belong to ordinary spelling.
+_WORD = re.compile(r"([^\W\d_]++)(?=((?:[^\w\s'’]|[\d_])[^\W\d_]++)?)")
 #: Characters on each side of a term that decide whether it is quoted.
 CONTEXT = 60
 #: Opening and closing quotation marks, and words that report what someone said.
@@ -48,6 +51,12 @@ class FuzzyLexicon:
         self._start = frozenset([(0, 0), *((child, 1) for child in self._children[0].values())])
         self._steps = Remembered(lambda key: self._step(*key))
         self._known = Remembered(self.match)
+        # A sign or digit in a word is its one edit, so the letters on both sides must be a term's own.
+        self._sides: dict[tuple[str, str], float] = {}
+        for word, weight in words.items():
+            for at in range(1, len(word)) if len(word) >= shortest else ():
+                for sides in ((word[:at], word[at:]), (word[:at], word[at + 1 :])):
+                    self._sides[sides] = max(weight, self._sides.get(sides, weight))
 
     def _step(self, state: frozenset, letter: str) -> frozenset:
         """Trie nodes reached, each with the edits that it took."""
@@ -80,12 +89,16 @@ class FuzzyLexicon:
         """Summed weights of distinct terms: as they stand, misspelled, and quoted."""
         total = np.zeros(3)
         text, known = (text or "").lower(), self._known
-        for word in set(_WORD.findall(text)):
+        found = set(_WORD.findall(text))
+        terms = {}
+        for word, rest in found:
             verdict = known[word]
-            if verdict is None:
-                continue
-            weight, exact = verdict
-            places = [m.start() for m in re.finditer(rf"\b{word}\b", text)]
+            if verdict is not None:
+                terms[word] = verdict
+            elif rest and (word, rest[1:]) in self._sides and known[rest[1:]] is None:
+                terms[word + rest] = self._sides[word, rest[1:]], False
+        for word, (weight, exact) in terms.items():
+            places = [m.start() for m in re.finditer(rf"\b{re.escape(word)}\b", text)]
             quoted = all(_quoted(text, at, at + len(word)) for at in places)
             total[2 if quoted and places else 0 if exact else 1] += weight
         return total
