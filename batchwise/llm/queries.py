@@ -13,11 +13,13 @@ from pathlib import PurePosixPath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.llm import bpe, contamination, language, licenses, near_duplicates, quality, repeats, secrets, top_k, toxicity
+from batchwise.llm import bpe, contamination, language, licenses, near_duplicates, pieces, quality, repeats, secrets, top_k, toxicity
 from batchwise.llm.texts import held_out
 
-#: The vocabulary file in the folder that the environment variable TOKENIZER_DIR names.
+#: The vocabulary of words in the folder that the environment variable TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
+#: The model of pieces in the same folder.
+PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +30,12 @@ def vocabulary(path: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(path or str(PurePosixPath(os.environ["TOKENIZER_DIR"]) / VOCABULARY))
 
 
+def document_pieces(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Number of pieces of each document, with digests of their ids and of the text decoded from them."""
+    model = pieces.Pieces.read(path or str(PurePosixPath(os.environ["TOKENIZER_DIR"]) / PIECES))
+    return pieces.piece_digests(table(spark, data_dir, "documents").select("doc_id", "text"), model, drop=("text",))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document: how many of each form, where, and a digest of the places."""
     found = secrets.find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))

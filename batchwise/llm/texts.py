@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +18,37 @@ from batchwise.tables.warehouse import workspace
 
 #: Most bytes of text that one call of a text function gets, unless a single text is longer.
 CHUNK_BYTES = 16 << 20
-#: Most values that a Remembered keeps.
-REMEMBERED = 250_000
+#: Most bytes that the keys and values of a Remembered take, estimated.
+REMEMBERED_BYTES = 96 << 20
 #: The setting by which Spark removes shuffle files at the end of a query instead of some time later.
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Remembered(dict):
-    """Values that are computed when first asked for; the older half goes when there are too many."""
+    """Values that are computed when first asked for; the older half goes when they take too much memory."""
 
     def __init__(self, compute: Callable):
         self._compute = compute
+        self._bytes = 0
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            for old in list(islice(self, REMEMBERED // 2)):
-                del self[old]
-        self[key] = value = self._compute(key)
+        self.trim()
+        value = self._compute(key)
+        self.keep(key, value)
         return value
 
+    def keep(self, key, value) -> None:
+        """Remember a value that was computed elsewhere. Nothing goes before the next call of `trim`."""
+        self[key] = value
+        parts = value if isinstance(value, tuple) else (value,)
+        self._bytes += 100 + getsizeof(key) + sum(map(getsizeof, parts))
+
+    def trim(self) -> None:
+        if self._bytes >= REMEMBERED_BYTES:
+            for old in list(islice(self, len(self) // 2)):
+                del self[old]
+            self._bytes //= 2
+
 
 def saved(frame: DataFrame) -> DataFrame:
     """The frame, computed once and kept as Parquet in the session's shared checkpoint folder.
@@ -55,8 +68,10 @@ def saved(frame: DataFrame) -> DataFrame:
 
 
 def _chunks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch that each hold at most CHUNK_BYTES of text, or one row."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    """Slices of a batch that each hold at most CHUNK_BYTES of text (or list items), or one row."""
+    column = batch.column(text)
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    sizes = pc.fill_null(length(column), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < batch.num_rows:

@@ -4,7 +4,7 @@ import os
 
 import corpus_pipeline
 
-from tests.llm.test_texts import prose
+from tests.llm.samples import prose
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
