@@ -165,22 +165,11 @@ class Encoder:
         return " ".join([self.tokens[i] for i in ids])
 
 
-#: The last encoder that this Python process built, with its vocabulary.
-_LAST: list[tuple[Vocabulary, Encoder]] = []
-
-
-def encoder_for(vocabulary: Vocabulary) -> Encoder:
-    """An encoder, kept for the next task of a Spark worker, with the words that it remembers."""
-    if not _LAST or _LAST[0][0] != vocabulary:
-        _LAST[:] = [(vocabulary, Encoder(vocabulary))]
-    return _LAST[0][1]
-
-
 def add_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
     """Append `token_ids`, the ids of each whole text (null counts as empty, and has none)."""
 
     def make():
-        encoder = encoder_for(vocabulary)
+        encoder = Encoder(vocabulary)
         return lambda texts: [[encoder.encode(text or "") for text in texts]]
 
     return map_texts(docs, text, "token_ids array<int>", make, drop=drop)
@@ -194,7 +183,7 @@ def token_digests(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", d
     """
 
     def make():
-        encoder = encoder_for(vocabulary)
+        encoder = Encoder(vocabulary)
 
         def digests(texts: list[str | None]) -> list:
             rows = []

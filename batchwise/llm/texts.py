@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
-from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from batchwise.tables.warehouse import workspace
 
 #: Most bytes of text that one call of a text function gets, unless a single text is longer.
 CHUNK_BYTES = 16 << 20
-#: Most bytes that the keys and values of a Remembered take, estimated.
+#: Most bytes that a Remembered takes, estimated from the lengths of its keys.
 REMEMBERED_BYTES = 96 << 20
 #: The setting by which Spark removes shuffle files at the end of a query instead of some time later.
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -40,8 +39,7 @@ class Remembered(dict):
     def keep(self, key, value) -> None:
         """Remember a value that was computed elsewhere. Nothing goes before the next call of `trim`."""
         self[key] = value
-        parts = value if isinstance(value, tuple) else (value,)
-        self._bytes += 100 + getsizeof(key) + sum(map(getsizeof, parts))
+        self._bytes += 300 + (8 * len(key) if isinstance(key, str) else 0)
 
     def trim(self) -> None:
         if self._bytes >= REMEMBERED_BYTES:
