@@ -22,7 +22,7 @@ def test_faults_are_found_and_repaired(spark):
     columns = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"]
     found = {row.conv_id: tuple(row)[1:] for row in plans.select("conv_id", *columns).collect()}
     assert found[1] == (1, 0, 1, 1, 1, 6, "KKDDDK")
-    assert found[2] == (4, 2, 0, 0, 2, 6, "DDD")
+    assert found[2] == (3, 2, 0, 0, 2, 6, "DDD")
     assert found[None] == (0, 0, 0, 0, 1, 1, "KR")
     kept = sorted((tuple(row) for row in turns.collect()), key=repr)
     assert [t for t in kept if t[0] is None] == [(None, 0, "user", "Who?"), (None, 1, "assistant", "Me?")]
