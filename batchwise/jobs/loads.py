@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import uuid
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from batchwise.operators import feed as fd
 from batchwise.plans.batches import LOAD_MODES, Replay, checked_batches, lineage, registry, replay_log
 from batchwise.sources.feed import Feed
 from batchwise.tables.warehouse import (
-    DAY_COLUMN, FACTS, STATS, TableSpec, Warehouse, facts_spec, latest_version, next_version, stats_spec,
-    workspace, write_with_log,
+    DAY_COLUMN, FACTS, LOG, STATS, TableSpec, Warehouse, facts_spec, latest_version, next_version, partition_counts,
+    stats_spec, write_with_log,
 )
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,7 @@ def batch_info(feed: Feed, batch_id: int) -> dict:
     """One batch's checks and row count, validated: a bad run date or unknown target raises."""
     row = checked_batches(feed.batches.where(F.col("batch_id") == batch_id), feed.targets, feed.rows).first()
     if row is None:
-        raise BadArgument(f"unknown batch {batch_id}")
+        raise BadArgument(f"batch {batch_id} is unknown or was taken back")
     b = row.asDict()
     if b["status"] in ("invalid_date", "unknown_table"):
         raise BadArgument(f"batch {batch_id} cannot be loaded: {b['status']}")
@@ -85,7 +86,7 @@ def default_target(feed: Feed, partition_column: str | None = "date") -> str:
 def batch_rows(feed: Feed, batch_id: int, day: str) -> DataFrame:
     """A batch's landed rows stamped with its normalized run date."""
     return feed.rows.where(F.col("batch_id") == batch_id).select(
-        "id", "name", "value", F.lit(day).alias("date"), "created_at"
+        "id", "name", "value", F.lit(day).alias("date"), "created_at", "batch_id"
     )
 
 
@@ -94,6 +95,12 @@ def run_time(spark: SparkSession) -> str:
     return spark.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")).first()[0]
 
 
+def open_job(spark: SparkSession, data_dir: str, root: str | None, label: str) -> tuple[Warehouse, Feed]:
+    """The warehouse to work on, and the feed without the batches that were taken back there."""
+    wh = Warehouse.open(spark, root, label)
+    return wh, Feed(spark, data_dir, without=undone_batches(wh))
+
+
 # Table creation and inspection -------------------------------------------------
 
 def create_targets(wh: Warehouse, feed: Feed) -> list[dict]:
@@ -173,7 +180,7 @@ def extract(wh: Warehouse, feed: Feed, batch_id: int) -> DataFrame:
     name, rows = b["table_name"], batch_rows(feed, batch_id, b["date"])
     wh.create(facts_spec(name, b["partition_column"]))
     write_with_log(wh, name, b["mode"], rows, batch_id)
-    return rows
+    return rows.drop("batch_id")
 
 
 def extract_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None, root: str | None = None) -> DataFrame:
@@ -228,28 +235,27 @@ def undone_batches(wh: Warehouse) -> DataFrame | None:
     return wh.spark.read.schema("batch_id long").parquet(listed) if listed else None
 
 
-def replace_targets(wh: Warehouse, rows: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
-    """Replace one table for each target by its part of ``rows``, which are computed once and returned."""
-    staged = f"{wh.root}/_staging/targets-{uuid.uuid4().hex[:12]}"
-    rows.write.partitionBy("table_name").parquet(staged)
-    fields = sorted(rows.schema.fields, key=lambda field: field.name == "table_name")
-    rows = wh.spark.read.schema(T.StructType(fields)).parquet(staged)
-    for target, spec in specs.items():
-        wh.declare(spec)
-        wh.replace(spec.name, rows.where(F.col("table_name") == target))
-    return rows
-
-
 def load_current_facts(wh: Warehouse, feed: Feed, only: list[str] | None = None) -> Replay:
-    """Write every target's current facts (the replay of all batches) into the warehouse, with its load log."""
+    """Write every target's current facts (the replay of all batches) into the warehouse, with its load log.
+
+    Rows that the tables held before are logged as removed, and load ids go on from the log's last ones.
+    """
     replay = Replay(feed, without=undone_batches(wh))
-    facts, chosen = replay.facts(), targets(feed)
+    facts, loads, chosen = replay.facts(), replay.load_log(), targets(feed)
     if only is not None:
-        facts, chosen = facts.where(F.col("table_name").isin(*only)), [t for t in chosen if t["table_name"] in only]
+        here = F.col("table_name").isin(*only)
+        facts, loads, chosen = facts.where(here), loads.where(here), [t for t in chosen if t["table_name"] in only]
     specs = {t["table_name"]: facts_spec(t["table_name"], t["partition_column"]) for t in chosen}
-    wh.current_facts = replace_targets(wh, facts, specs)
-    loaded = replay.lineage if only is None else replay.lineage.where(F.col("table_name").isin(*only))
-    replay_log(loaded).write.mode("append").parquet(wh.log_path)
+    for name, spec in specs.items():
+        wh.declare(spec)
+        if wh.exists(name):
+            held = partition_counts(spec, wh.read(name), "removed_records").withColumn("added_records", F.lit(0)).checkpoint()
+            if not held.isEmpty():
+                wh.record_load(name, "replace", held)
+    wh.replace_tables(facts, specs)
+    last = wh.load_log().groupBy("table_name").agg(F.max("load_id").alias("last")).checkpoint()
+    loads = loads.join(last, "table_name", "left").withColumn("load_id", F.col("load_id") + F.coalesce("last", F.lit(0)))
+    loads.select(*LOG.fieldNames()).write.mode("append").parquet(wh.log_path)
     return replay
 
 
@@ -274,7 +280,7 @@ def _stats_out_schema() -> T.StructType:
 
 
 def daily_run(spark: SparkSession, data_dir: str, day: str | None = None, transform=None, root: str | None = None) -> DataFrame:
-    """Load every batch of one run date into its target, then analyse that date per target."""
+    """Load every batch of one run date into its target, then analyse that date per target. Other dates stay."""
     day = None if day is None else normalize_date_arg(day)
     feed = Feed(spark, data_dir)
     checked = checked_batches(feed.batches, feed.targets, feed.rows)
@@ -289,7 +295,7 @@ def daily_run(spark: SparkSession, data_dir: str, day: str | None = None, transf
     undone = undone_batches(wh)
     lin = lineage(todays if undone is None else todays.join(undone, "batch_id", "left_anti"))
     alive = lin.where(F.col("killed_by").isNull()).select("batch_id", "table_name")
-    rows = feed.rows.join(alive, "batch_id").select("table_name", *FACT_OUT[:3], F.lit(day).alias("date"), "created_at")
+    rows = feed.rows.join(alive, "batch_id").select("table_name", "batch_id", *FACT_OUT[:3], F.lit(day).alias("date"), "created_at")
     loaded = [r["table_name"] for r in alive.select("table_name").distinct().collect()]
     out = None
     for t in targets(feed):
@@ -297,7 +303,7 @@ def daily_run(spark: SparkSession, data_dir: str, day: str | None = None, transf
             continue
         wh.create(facts_spec(t["table_name"], t["partition_column"]))
         write_with_log(wh, t["table_name"], "replace_dates", rows.where(F.col("table_name") == t["table_name"]))
-        res = analyze(wh, t["table_name"], t["stats_table"], day, at=at, transform=transform)
+        res = analyze(wh, t["table_name"], t["stats_table"], day, at=at, mode="replace_dates", transform=transform)
         if res is not None:
             out = res if out is None else out.unionByName(res)
     return out if out is not None else spark.createDataFrame([], _stats_out_schema())
@@ -316,10 +322,9 @@ def rerun(wh: Warehouse, feed: Feed, batch_id: int, at: str | None = None) -> Da
 
 def rerun_dates(spark: SparkSession, data_dir: str, batch_id: int | None = None, root: str | None = None) -> DataFrame:
     """Reload one batch's date over the current facts and statistics, leaving other dates as they were."""
-    feed = Feed(spark, data_dir)
+    wh, feed = open_job(spark, data_dir, root, "rerun")
     batch_id = batch_id if batch_id is not None else default_batch(feed)
     b = batch_info(feed, batch_id)
-    wh = Warehouse.open(spark, root, "rerun")
     info = target_info(feed, b["table_name"])
     ensure_facts(wh, feed, info)
     if not wh.exists(info["stats_table"]):
@@ -336,7 +341,7 @@ def replay_batches(spark: SparkSession, data_dir: str, root: str | None = None)
     feed = Feed(spark, data_dir)
     wh = Warehouse.open(spark, root, "replay")
     load_current_facts(wh, feed)
-    return wh.current_facts.select("table_name", "batch_id", *FACT_OUT)
+    return wh.read_all([t["table_name"] for t in targets(feed)]).select("table_name", "batch_id", *FACT_OUT)
 
 
 def write_stats_range(wh: Warehouse, feed: Feed, facts: DataFrame, start: str | None, end: str | None,
@@ -367,7 +372,7 @@ def write_stats_range(wh: Warehouse, feed: Feed, facts: DataFrame, start: str |
 
 def backfill_stats(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, root: str | None = None) -> DataFrame:
     """Statistics for every date of [start, end] (default: the whole span) in one pass."""
-    feed = Feed(spark, data_dir)
+    wh, feed = open_job(spark, data_dir, root, "backfill")
     replay = Replay(feed)
     facts = replay.facts()
     if start is None or end is None:
@@ -375,7 +380,7 @@ def backfill_stats(spark: SparkSession, data_dir: str, start: str | None = None,
         span = replay.lineage.where(F.col("killed_by").isNull()).agg(F.min("date"), F.max("date")).first()
         start, end = start or span[0], end or span[1]
     start, end = normalize_date_arg(start), normalize_date_arg(end)
-    return write_stats_range(Warehouse.open(spark, root, "backfill"), feed, facts, start, end)
+    return write_stats_range(wh, feed, facts, start, end)
 
 
 # Table write modes -----------------------------------------------------------
@@ -388,10 +393,9 @@ def _valid_batches_of(feed: Feed, table: str) -> DataFrame:
 
 def replace_table(spark: SparkSession, data_dir: str, table: str | None = None, root: str | None = None) -> DataFrame:
     """Replace a target whole with each of its batches in turn; the table ends as its last non-empty batch."""
-    feed = Feed(spark, data_dir)
+    wh, feed = open_job(spark, data_dir, root, "replace")
     table = table or default_target(feed, "date")
     info = target_info(feed, table)
-    wh = Warehouse.open(spark, root, "replace")
     wh.create(facts_spec(table, info["partition_column"]))
     order = _valid_batches_of(feed, table).where(F.col("rows") > 0).orderBy("submitted_at", "batch_id")
     for b in order.select("batch_id", "date").toLocalIterator():
@@ -401,13 +405,12 @@ def replace_table(spark: SparkSession, data_dir: str, table: str | None = None,
 
 def append_batch(spark: SparkSession, data_dir: str, table: str | None = None, root: str | None = None) -> DataFrame:
     """Append every valid batch of a target to its (created, empty) table, duplicates kept."""
-    feed = Feed(spark, data_dir)
+    wh, feed = open_job(spark, data_dir, root, "append")
     table = table or default_target(feed, "date")
     info = target_info(feed, table)
-    wh = Warehouse.open(spark, root, "append")
     wh.create(facts_spec(table, info["partition_column"]))
     ids = _valid_batches_of(feed, table).select("batch_id", "date")
-    rows = feed.rows.join(ids, "batch_id").select(*FACT_OUT)
+    rows = feed.rows.join(ids, "batch_id").select("batch_id", *FACT_OUT)
     write_with_log(wh, table, "append", rows)
     return wh.read(table).select(*FACT_OUT)
 
@@ -421,10 +424,9 @@ WRITE_SCHEMA = T.StructType([
 
 def replace_or_append(spark: SparkSession, data_dir: str, batch_id: int | None = None, root: str | None = None) -> DataFrame:
     """Replace the batch's target whole; append instead only if the replace raises."""
-    feed = Feed(spark, data_dir)
+    wh, feed = open_job(spark, data_dir, root, "replace-or-append")
     batch_id = batch_id if batch_id is not None else default_batch(feed)
     b = batch_info(feed, batch_id)
-    wh = Warehouse.open(spark, root, "replace-or-append")
     name = b["table_name"]
     if b["rows"] == 0:
         return spark.createDataFrame([(batch_id, None, 0)], WRITE_SCHEMA)
@@ -472,9 +474,8 @@ def write_day_partitioned(wh: Warehouse, feed: Feed, table: str) -> str:
 
 def day_partitioned_write(spark: SparkSession, data_dir: str, table: str | None = None, root: str | None = None) -> DataFrame:
     """Rows and created_at span of each UTC-day partition written for a target."""
-    feed = Feed(spark, data_dir)
+    wh, feed = open_job(spark, data_dir, root, "day-write")
     table = table or default_target(feed, "created_at_day")
-    wh = Warehouse.open(spark, root, "day-write")
     write_day_partitioned(wh, feed, table)
     return wh.read(table).groupBy(F.col(DAY_COLUMN).alias("created_at_day")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -496,9 +497,8 @@ def scan_day_range(wh: Warehouse, table: str, t1: datetime, t2: datetime) -> Dat
 
 def day_partitioned_scan(spark: SparkSession, data_dir: str, table: str | None = None,
                          t1: datetime | None = None, t2: datetime | None = None, root: str | None = None) -> DataFrame:
-    feed = Feed(spark, data_dir)
+    wh, feed = open_job(spark, data_dir, root, "day-scan")
     table = table or default_target(feed, "created_at_day")
-    wh = Warehouse.open(spark, root, "day-scan")
     write_day_partitioned(wh, feed, table)
     if t1 is None or t2 is None:
         mid = wh.read(table).select(utc_day("created_at").alias("d")).agg(F.percentile_approx(F.unix_date("d"), 0.5)).first()[0]
@@ -527,29 +527,32 @@ def file_layout(wh: Warehouse, table: str) -> DataFrame:
 
 
 def compact(wh: Warehouse, table: str, target_bytes: int = 134_217_728) -> DataFrame:
-    """Rewrite a table with partitions of more than one file into target-sized files.
+    """Rewrite the partitions of a table that have more than one file into files of about ``target_bytes``.
 
-    The rows go into a new version of the table, with a rebalance on the
-    partition column and an advisory partition size of ``target_bytes``, so a
-    small partition becomes one file and a large one a few. Readers get the old
-    version until the new one is complete. A 'compact' load (added = removed) is
-    logged for each partition that had more than one file.
+    Other partitions keep their files. The new files of a partition are complete before its old ones go;
+    a table without partitions gets a new version. A 'compact' load (added = removed) is logged for each
+    partition that was rewritten. Returns rows and files of every partition.
     """
-    spark = wh.spark
-    spec = wh.spec(table)
-    before = file_layout(wh, table).checkpoint(eager=True)
-    if before.where(F.col("files") > 1).limit(1).count():
+    spark, spec = wh.spark, wh.spec(table)
+    before = file_layout(wh, table).checkpoint()
+    many = before.where(F.col("files") > 1)
+    if not many.isEmpty():
+        rows = wh.read(table, extra=True)
         prev = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None)
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
         try:
-            wh.replace(table, wh.read(table) if spec.partition_by else wh.read(table).hint("rebalance"))
+            if spec.partition_by:
+                chosen = many.select(F.col("partition_value").alias("_part"))
+                same = F.col(spec.partition_by).cast("string").eqNullSafe(F.col("_part"))
+                wh.replace_partitions(table, rows.join(chosen, same, "left_semi"))
+            else:
+                wh.replace(table, rows.hint("rebalance"))
         finally:
             if prev is None:
                 spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
             else:
                 spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", prev)
-        counts = before.where(F.col("files") > 1).select(
-            "partition_value", F.col("rows").alias("added_records"), F.col("rows").alias("removed_records"))
+        counts = many.select("partition_value", F.col("rows").alias("added_records"), F.col("rows").alias("removed_records"))
         wh.record_load(table, "compact", counts)
     after = file_layout(wh, table)
     return before.alias("b").join(after.alias("a"), F.col("b.partition_value").eqNullSafe(F.col("a.partition_value"))).select(
@@ -558,59 +561,75 @@ def compact(wh: Warehouse, table: str, target_bytes: int = 134_217_728) -> DataF
     )
 
 
+def load_missing(wh: Warehouse, feed: Feed) -> list[dict]:
+    """The registered targets, after loading the current facts of those that have no table yet."""
+    found = targets(feed)
+    for t in found:
+        wh.declare(facts_spec(t["table_name"], t["partition_column"]))
+    missing = [t["table_name"] for t in found if not wh.exists(t["table_name"])]
+    if missing:
+        load_current_facts(wh, feed, only=missing)
+    return found
+
+
 def compact_small_files(spark: SparkSession, data_dir: str, target_bytes: int = 134_217_728, root: str | None = None) -> DataFrame:
-    """Compact every target facts table written by the replay, keeping exactly the same rows."""
-    feed = Feed(spark, data_dir)
-    wh = Warehouse.open(spark, root, "compact")
-    replay = Replay(feed)
-    facts = replay.facts()
-    out = None
-    for t in targets(feed):
-        spec = facts_spec(t["table_name"], t["partition_column"])
-        wh.create(spec)
-        # Written as appends leave a table: a file for each task and partition.
-        rows = wh._shape(spec, facts.where(F.col("table_name") == t["table_name"]))
-        w = rows.write.mode("append").format("parquet")
-        if spec.partition_by:
-            w = w.partitionBy(spec.partition_by)
-        w.save(wh.location(t["table_name"]))
-        if spec.partition_by:
-            spark.catalog.recoverPartitions(t["table_name"])
-        res = compact(wh, t["table_name"], target_bytes)
-        out = res if out is None else out.unionByName(res)
-    return out if out is not None else spark.createDataFrame([], COMPACT_SCHEMA)
+    """Compact every target's facts table as earlier jobs left it, keeping exactly the same rows."""
+    wh, feed = open_job(spark, data_dir, root, "compact")
+    found = [compact(wh, t["table_name"], target_bytes) for t in load_missing(wh, feed)]
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], COMPACT_SCHEMA)
 
 
 # Landing routing -------------------------------------------------------------
 
-def route_landing(wh: Warehouse, feed: Feed) -> tuple[DataFrame, str, str]:
-    """Write accepted rows to staging (partitioned by date) and the rest to quarantine with a reason."""
+def ingested_batches(wh: Warehouse) -> DataFrame | None:
+    """Batches whose rows earlier runs routed, with the folder of that run; None before the first run."""
+    path = f"{wh.root}/ingested_batches"
+    return wh.spark.read.schema("batch_id long, run string").parquet(f"{path}/v-*") if latest_version(wh.spark, path) else None
+
+
+def routed_rows(wh: Warehouse, kind: str) -> DataFrame | None:
+    """The rows that all finished runs put into 'staging' or 'quarantine'."""
+    done = ingested_batches(wh)
+    runs = [] if done is None else [row[0] for row in done.select("run").distinct().collect()]
+    parts = [wh.spark.read.parquet(f"{wh.root}/{kind}/landed_rows/{run}") for run in runs]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def route_landing(wh: Warehouse, feed: Feed) -> DataFrame:
+    """Write accepted rows to staging (partitioned by date) and the rest to quarantine with a reason.
+
+    Only batches that no earlier run routed are written. A run counts once its batches are listed at the
+    end, so one that fails before can be repeated. A batch without rows is looked at again next time.
+    """
+    done, rows = ingested_batches(wh), feed.rows
+    if done is not None:
+        rows = rows.join(done, "batch_id", "left_anti")
+    new = rows.select("batch_id").distinct().checkpoint()
     checked = checked_batches(feed.batches, feed.targets, feed.rows)
-    accepted = fd.stamped_rows(feed.rows, checked.where(F.col("status") == "accepted"))
-    staging = f"{wh.root}/staging/landed_rows"
-    quarantine = f"{wh.root}/quarantine/landed_rows"
-    accepted.select("table_name", "batch_id", *FACT_OUT[:3], "created_at", "received_at", "date").write.mode(
-        "errorifexists").partitionBy("date").parquet(staging)
-    fd.quarantined_rows(feed.rows, feed.batches, feed.targets).write.mode("errorifexists").parquet(quarantine)
-    status = checked.select("batch_id", "table_name", F.col("date").alias("run_date"), "status",
-                            F.col("rows").alias("rows_received"))
-    return status, staging, quarantine
+    if not new.isEmpty():
+        run = f"run-{uuid.uuid4().hex[:12]}"
+        accepted = fd.stamped_rows(rows, checked.where(F.col("status") == "accepted"))
+        accepted = accepted.select("table_name", "batch_id", *FACT_OUT[:3], "created_at", "received_at", "date")
+        accepted.hint("rebalance", "date").write.partitionBy("date").parquet(f"{wh.root}/staging/landed_rows/{run}")
+        bad = fd.quarantined_rows(rows, feed.batches, feed.targets)
+        bad.write.parquet(f"{wh.root}/quarantine/landed_rows/{run}")
+        new.withColumn("run", F.lit(run)).write.parquet(next_version(wh.spark, f"{wh.root}/ingested_batches"))
+    return checked.select(
+        "batch_id", "table_name", F.col("date").alias("run_date"), "status", F.col("rows").alias("rows_received"))
 
 
 def ingest_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Check every batch and route its rows to staging or quarantine; one status row per batch."""
-    status, _, _ = route_landing(Warehouse.open(spark, root, "ingest"), Feed(spark, data_dir))
-    return status
+    """Check every batch and route new rows to staging or quarantine; one status row per batch."""
+    wh, feed = open_job(spark, data_dir, root, "ingest")
+    return route_landing(wh, feed)
 
 
 def quarantine_bad_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write the rows that cannot be loaded to a quarantine table and return them."""
-    feed = Feed(spark, data_dir)
-    wh = Warehouse.open(spark, root, "quarantine")
-    path = f"{wh.root}/quarantine/landed_rows"
-    q = fd.quarantined_rows(feed.rows, feed.batches, feed.targets)
-    q.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(q.schema).parquet(path)
+    """Route new rows like `ingest_landing`, and return all rows in quarantine."""
+    wh, feed = open_job(spark, data_dir, root, "quarantine")
+    route_landing(wh, feed)
+    found = routed_rows(wh, "quarantine")
+    return found if found is not None else fd.quarantined_rows(feed.rows, feed.batches, feed.targets)
 
 
 # Ad-hoc SQL ------------------------------------------------------------------

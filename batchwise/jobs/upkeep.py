@@ -8,6 +8,7 @@ files: a table whose rows go gets a new version without them.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from batchwise.functions.dates import utc_day
 from batchwise.jobs.loads import (
-    BadArgument, load_current_facts, replace_targets, run_time, targets, undone_batches, undone_path, write_stats_range,
+    BadArgument, load_missing, run_time, targets, undone_batches, undone_path, write_stats_range,
 )
 from batchwise.operators import facts as fx
 from batchwise.operators import history as hs
@@ -28,17 +29,6 @@ from batchwise.tables.warehouse import (
 CLEAN_FACTS = T.StructType([*FACTS.fields, T.StructField("copies", T.LongType())])
 
 
-def load_missing(wh: Warehouse, feed: Feed) -> list[dict]:
-    """The registered targets, after loading the current facts of those that have no table yet."""
-    found = targets(feed)
-    for t in found:
-        wh.declare(facts_spec(t["table_name"], t["partition_column"]))
-    missing = [t["table_name"] for t in found if not wh.exists(t["table_name"])]
-    if missing:
-        load_current_facts(wh, feed, only=missing)
-    return found
-
-
 def write_key_stats(wh: Warehouse, feed: Feed, stats: DataFrame) -> None:
     """Put the statistics of some (table_name, date) into the statistics tables; ``deleted`` ones go."""
     dates = stats.groupBy("table_name").agg(F.collect_set("date").alias("dates"))
@@ -58,8 +48,9 @@ def clean_facts(spark: SparkSession, data_dir: str, root: str | None = None) ->
     feed = Feed(spark, data_dir)
     wh = Warehouse.open(spark, root, "clean")
     specs = {t["table_name"]: TableSpec(f"{t['table_name']}_clean", CLEAN_FACTS, "date") for t in targets(feed)}
-    rows = replace_targets(wh, fx.clean_rows(Replay(feed, without=undone_batches(wh)).facts()), specs)
-    return rows.select("table_name", "date", "id", "name", "value", "created_at", "copies")
+    wh.replace_tables(fx.clean_rows(Replay(feed, without=undone_batches(wh)).facts()), specs)
+    rows = [wh.read(spec.name).withColumn("table_name", F.lit(target)) for target, spec in specs.items()]
+    return reduce(DataFrame.unionByName, rows).select("table_name", "date", "id", "name", "value", "created_at", "copies")
 
 
 def incremental_stats(spark: SparkSession, data_dir: str, watermark=None, root: str | None = None) -> DataFrame:
@@ -145,7 +136,7 @@ def apply_retention(
     for t in found:
         name = t["table_name"]
         if name in outdated:
-            wh.replace(name, wh.read(name).where(F.col("date").isNull() | (F.col("date") >= first)))
+            wh.replace(name, wh.read(name, extra=True).where(F.col("date").isNull() | (F.col("date") >= first)))
             removed = old.where(F.col("table_name") == name).groupBy(log_partition(wh.spec(name)).alias("partition_value"))
             removed = removed.agg(F.sum("rows_before").alias("removed_records")).withColumn("added_records", F.lit(0))
             wh.record_load(name, "delete", removed)

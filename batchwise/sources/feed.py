@@ -109,11 +109,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Feed:
-    """The landing feed and registry of one data folder, read with declared schemas."""
+    """The landing feed and registry of one data folder, read with declared schemas.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Batches listed in ``without`` (a frame of batch_id) count as never delivered.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, without: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.without = without
 
     @property
     def rows(self) -> DataFrame:
@@ -121,7 +125,8 @@ class Feed:
 
     @property
     def batches(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "feed_batches")
+        found = read_table(self.spark, self.data_dir, "feed_batches")
+        return found if self.without is None else found.join(self.without, "batch_id", "left_anti")
 
     @property
     def targets(self) -> DataFrame:

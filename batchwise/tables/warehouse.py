@@ -22,8 +22,9 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,11 +83,15 @@ def workspace(spark: SparkSession, label: str) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, declared columns and the column its files are partitioned by."""
+    """A table's name, declared columns and the column its files are partitioned by.
+
+    ``extra`` columns are kept in the files besides the declared ones, and are null where a writer has none.
+    """
 
     name: str
     schema: T.StructType
     partition_by: str | None = None
+    extra: tuple[T.StructField, ...] = ()
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -96,8 +101,9 @@ class TableSpec:
 
 
 def facts_spec(name: str, partition_column: str | None, schema: T.StructType = FACTS) -> TableSpec:
-    """Facts table of a target, partitioned per its registered partition column."""
-    return TableSpec(name, schema, partition_column if partition_column in ("date", DAY_COLUMN) else None)
+    """Facts table of a target, partitioned per its registered partition column. Its files keep each row's batch."""
+    partition_by = partition_column if partition_column in ("date", DAY_COLUMN) else None
+    return TableSpec(name, schema, partition_by, (T.StructField("batch_id", T.LongType()),))
 
 
 def stats_spec(name: str) -> TableSpec:
@@ -142,6 +148,19 @@ def next_version(spark: SparkSession, base: str) -> str:
     return f"{base}/v-{number:08d}-{uuid.uuid4().hex[:12]}"
 
 
+def publish(spark: SparkSession, written: str, version: str) -> bool:
+    """Make a folder that was written completely a table version; False if there is none."""
+    source, files = _hadoop_path(spark, written)
+    if not files.exists(source):
+        return False
+    target, _ = _hadoop_path(spark, version)
+    files.mkdirs(target.getParent())
+    if not files.rename(source, target):
+        raise RuntimeError(f"{written} could not be moved to {version}")
+    files.create(_hadoop_path(spark, f"{version}/_SUCCESS")[0]).close()
+    return True
+
+
 def _plain(path: str) -> str:
     return path.removeprefix("file:").replace("//", "/").rstrip("/") + "/"
 
@@ -222,19 +241,32 @@ class Warehouse:
 
     # reads -----------------------------------------------------------------
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows, read by path with the declared schema (partition types kept)."""
+    def read(self, name: str, extra: bool = False) -> DataFrame:
+        """The table's rows, read by path with the declared schema (partition types kept).
+
+        With ``extra``, columns that the files hold besides the declared ones are read too.
+        """
         loc = self.location(name)
         if loc is None:
             raise RuntimeError(f"table {name} does not exist")
-        return self.spark.read.schema(self.spec(name).stored_schema).parquet(loc)
+        spec = self.spec(name)
+        schema = T.StructType([*spec.stored_schema, *(spec.extra if extra else ())])
+        return self.spark.read.schema(schema).parquet(loc)
+
+    def read_all(self, names: list[str]) -> DataFrame:
+        """The rows of several tables of one kind, with their table_name and extra columns."""
+        parts = [self.read(n, extra=True).drop(DAY_COLUMN).withColumn("table_name", F.lit(n)) for n in names]
+        return reduce(DataFrame.unionByName, parts)
 
     # writes ----------------------------------------------------------------
 
-    def _shape(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        """Columns matched by name, cast to the declared types, plus the day column if any."""
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
-        out = df.select(*cols)
+    def _shape(self, spec: TableSpec, df: DataFrame, *more: Column) -> DataFrame:
+        """Columns matched by name, cast to the declared types, plus the day column if any, and ``more``."""
+        fields = [*spec.schema.fields, *spec.extra]
+        given = set(df.columns)
+        missing = {f.name for f in spec.extra} - given
+        cols = [(F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name) for f in fields]
+        out = df.select(*cols, *more)
         if spec.partition_by == DAY_COLUMN:
             out = out.withColumn(DAY_COLUMN, utc_day("created_at"))
         return out
@@ -259,6 +291,35 @@ class Warehouse:
         self._write(spec, df, path, "errorifexists")
         self._register(spec, path)
 
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace the partitions that df has rows of; others keep their files."""
+        spec, loc = self.spec(name), self.location(name)
+        self._write(spec, df, loc, "overwrite", dynamic=True)
+        self._refresh(spec, loc)
+
+    def replace_tables(self, rows: DataFrame, specs: dict[str, TableSpec]) -> None:
+        """Replace one table for each ``table_name`` of ``specs`` by its part of ``rows``.
+
+        Tables with the same layout are written together, every row once. Each table's folder then
+        becomes its new version. A table without rows becomes empty.
+        """
+        layouts: dict[tuple, list[str]] = {}
+        for target, spec in specs.items():
+            self.declare(spec)
+            layouts.setdefault((spec.partition_by, spec.schema.json()), []).append(target)
+        staged = f"{self.root}/_staging/tables-{uuid.uuid4().hex[:12]}"
+        for number, targets in enumerate(layouts.values()):
+            spec = specs[targets[0]]
+            which = F.array_position(F.array(*map(F.lit, targets)), F.col("table_name")).alias("_target")
+            shaped = self._shape(spec, rows.where(F.col("table_name").isin(*targets)), which)
+            keys = ["_target", spec.partition_by] if spec.partition_by else ["_target"]
+            shaped.hint("rebalance", *keys).write.partitionBy(*keys).parquet(f"{staged}/{number}")
+            for place, target in enumerate(targets, 1):
+                path = next_version(self.spark, self._base(specs[target].name))
+                if not publish(self.spark, f"{staged}/{number}/_target={place}", path):
+                    self._write(spec, shaped.limit(0), path, "errorifexists")
+                self._register(specs[target], path)
+
     def _refresh(self, spec: TableSpec, path: str) -> None:
         """Let the catalog see new partitions and files of the current version."""
         self._register(spec, path)
@@ -280,10 +341,9 @@ class Warehouse:
             raise RuntimeError(f"table {name} does not exist")
         # A dynamic overwrite leaves dates as they were that get no rows.
         if spec.partition_by == "date" and {r[0] for r in df.select("date").distinct().collect()}.issuperset(dates):
-            self._write(spec, df, loc, "overwrite", dynamic=True)
-            self._refresh(spec, loc)
+            self.replace_partitions(name, df)
             return
-        keep = self.read(name).where(~F.coalesce(F.col("date").isin(*dates), F.lit(False)))
+        keep = self.read(name, extra=True).where(~F.coalesce(F.col("date").isin(*dates), F.lit(False)))
         self.replace(name, keep.unionByName(self._shape(spec, df), allowMissingColumns=True))
 
     # load log --------------------------------------------------------------
