@@ -136,13 +136,12 @@ LIST_SCHEMA = T.StructType([
 
 
 def list_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Tables of each namespace after the targets' tables were created in a fresh warehouse."""
-    feed = Feed(spark, data_dir)
+    """All tables that the warehouse in ``root`` holds; without a root, those that a new one starts with."""
     wh = Warehouse.open(spark, root, "list")
-    regs = create_targets(wh, feed)
-    names = {t["table_name"] for t in regs} | {t["stats_table"] for t in regs}
-    out = [(*name.split(".", 1), False) for name in sorted(names) if wh.exists(name)]
-    return spark.createDataFrame(out, LIST_SCHEMA)
+    if root is None:
+        create_targets(wh, Feed(spark, data_dir))
+    names = [name.split(".", 1) if "." in name else ("", name) for name in wh.tables()]
+    return spark.createDataFrame([(*name, False) for name in names], LIST_SCHEMA)
 
 
 DESCRIBE_SCHEMA = T.StructType([
@@ -153,12 +152,15 @@ DESCRIBE_SCHEMA = T.StructType([
 
 
 def describe_table(spark: SparkSession, data_dir: str, table: str | None = None, root: str | None = None) -> DataFrame:
-    """Columns, SQL types and partitioning of a created facts table."""
+    """Columns, SQL types and partitioning of a stored table, by default of the target with the most batches.
+
+    Without a root, the targets' tables are created first.
+    """
     feed = Feed(spark, data_dir)
     wh = Warehouse.open(spark, root, "describe")
-    create_targets(wh, feed)
-    table = table or default_target(feed, "date")
-    spec = wh.spec(table)
+    if root is None:
+        create_targets(wh, feed)
+    spec = wh.spec(table or default_target(feed, "date"))
     return spark.createDataFrame(
         [(f.name, f.dataType.simpleString(), f.name == spec.partition_by) for f in spec.stored_schema], DESCRIBE_SCHEMA
     )
@@ -461,6 +463,18 @@ def insert_rows(spark: SparkSession, data_dir: str, table: str | None = None, ro
     return wh.read(table).select(*FACT_OUT)
 
 
+def select_day_rows(spark: SparkSession, data_dir: str, day: str | None = None, root: str | None = None) -> DataFrame:
+    """One date's rows of all facts tables, by default the latest date that any of them holds.
+
+    Tables partitioned by date are read in that partition only. The date is compared as given.
+    """
+    wh, feed = open_job(spark, data_dir, root, "select-day")
+    rows = wh.read_all([t["table_name"] for t in load_missing(wh, feed)])
+    if day is None:
+        day = rows.agg(F.max("date")).first()[0]
+    return rows.where(F.col("date") == F.lit(day)).select("table_name", "batch_id", *FACT_OUT)
+
+
 # Day-partitioned tables ------------------------------------------------------
 
 def write_day_partitioned(wh: Warehouse, feed: Feed, table: str) -> str:
@@ -645,19 +659,30 @@ GROUP BY s.table_name
 """
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, statement: str | None = None, args: dict | None = None) -> DataFrame:
-    """Run a user's SQL over the loaded facts, their statistics and the replay's load log.
+def ensure_stats(wh: Warehouse, feed: Feed, found: list[dict]) -> None:
+    """Write the statistics of all dates for targets that have facts but no statistics table yet."""
+    missing = [t["table_name"] for t in found if not wh.exists(t["stats_table"])]
+    if missing:
+        write_stats_range(wh, feed, wh.read_all(missing), None, None)
+
 
-    Views: facts (current facts), stats (daily statistics of every target),
-    replay_log (the replay's log), plus the given tables under their names,
-    among them load_log, which describes other tables.
+def adhoc_sql(spark: SparkSession, data_dir: str, statement: str | None = None, args: dict | None = None,
+              root: str | None = None) -> DataFrame:
+    """Run a user's SQL over the tables and the load log of a warehouse.
+
+    Views: facts and stats (the rows of all targets, with their table_name), replay_log (the warehouse's
+    log), and the given tables under their names, among them load_log, which describes other tables.
+    Tables that the warehouse lacks are loaded from the feed first.
     """
-    feed = Feed(spark, data_dir)
-    replay = Replay(feed)
-    facts = replay.facts()
-    facts.createOrReplaceTempView("facts")
-    fx.daily_stats(facts).createOrReplaceTempView("stats")
-    replay.load_log().createOrReplaceTempView("replay_log")
+    wh, feed = open_job(spark, data_dir, root, "sql")
+    found = load_missing(wh, feed)
+    ensure_stats(wh, feed, found)
+    wh.read_all([t["table_name"] for t in found]).createOrReplaceTempView("facts")
+    stats = [(t["table_name"], t["stats_table"]) for t in found if wh.exists(t["stats_table"])]
+    stats = [wh.read(name).withColumn("table_name", F.lit(target)) for target, name in stats]
+    empty = spark.createDataFrame([], _stats_out_schema())
+    reduce(DataFrame.unionByName, stats, empty).createOrReplaceTempView("stats")
+    wh.load_log().createOrReplaceTempView("replay_log")
     given = {"feed_rows": feed.rows, "feed_batches": feed.batches, "load_targets": feed.targets,
              "load_log": feed.load_log, "file_listing": feed.file_listing}
     for name, frame in given.items():

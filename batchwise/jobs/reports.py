@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchwise.jobs import loads
 from batchwise.operators import facts as fx
 from batchwise.operators import feed as fd
 from batchwise.operators import history as hs
+from batchwise.operators import levels
 from batchwise.operators import storage as st
 from batchwise.plans.batches import Replay
 from batchwise.sources.feed import Feed
@@ -93,18 +95,14 @@ def current_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Replay(Feed(spark, data_dir)).facts()
 
 
-def select_day_rows(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    """One date's current facts; by default the most recent date any target holds."""
-    replay = Replay(Feed(spark, data_dir))
-    if day is None:
-        day = replay.alive().agg(F.max("date")).first()[0]
-    return fx.select_day_rows(replay.facts(), day)
-
-
 def daily_stats_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.daily_stats(current_facts(spark, data_dir))
 
 
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.level_shifts(fx.daily_stats(current_facts(spark, data_dir)))
+
+
 def stats_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.stats_by_name(current_facts(spark, data_dir))
 
@@ -213,10 +211,22 @@ def _log_files(spark: SparkSession, data_dir: str):
     return f.load_log, f.file_listing
 
 
-def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads, partitions and rows of every table in the given load log and in the feed's own."""
-    f = Feed(spark, data_dir)
-    return st.warehouse_overview(f.load_log, Replay(f).load_log(), f.targets)
+def warehouse_overview(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Loads, partitions and rows of every table in the given load log and in the warehouse's own.
+
+    Raises an error if a target's logged rows aren't those that its table holds. Targets without a
+    table are loaded from the feed first.
+    """
+    wh, feed = loads.open_job(spark, data_dir, root, "overview")
+    names = [t["table_name"] for t in loads.load_missing(wh, feed)]
+    logged = wh.load_log().where(F.col("table_name").isin(*names))
+    found = st.warehouse_overview(feed.load_log, logged, feed.targets)
+    stored = wh.read_all(names).groupBy("table_name").agg(F.count(F.lit(1)).alias("stored"))
+    both = found.where("origin = 'feed'").join(stored, "table_name", "left")
+    wrong = [row[0] for row in both.where("rows != coalesce(stored, 0)").select("table_name").collect()]
+    if wrong:
+        raise RuntimeError(f"the load log doesn't match the rows of {wrong}")
+    return found
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,17 +10,18 @@ from __future__ import annotations
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchwise.functions.dates import utc_day
 from batchwise.jobs.loads import (
-    BadArgument, load_missing, run_time, targets, undone_batches, undone_path, write_stats_range,
+    BadArgument, load_missing, open_job, run_time, targets, undone_batches, undone_path, write_stats_range,
 )
 from batchwise.operators import facts as fx
+from batchwise.operators import feed as fd
 from batchwise.operators import history as hs
-from batchwise.plans.batches import Replay
+from batchwise.plans.batches import Replay, checked_batches
 from batchwise.sources.feed import Feed
 from batchwise.tables.warehouse import (
     FACTS, TableSpec, Warehouse, facts_spec, latest_version, log_partition, next_version, stats_spec, write_with_log,
@@ -141,3 +142,39 @@ def apply_retention(
             removed = removed.agg(F.sum("rows_before").alias("removed_records")).withColumn("added_records", F.lit(0))
             wh.record_load(name, "delete", removed)
     return counts
+
+
+STATES = (
+    "table_name string, id long, batch_id long, submitted_at timestamp, name string, value double, created_at timestamp"
+)
+
+
+def record_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of each record, and from when to when it was the valid one.
+
+    A batch gives the latest row that it has of a record; a state equal to the one before makes no version.
+    The states of new batches are added to the stored ones, and batches that are stored are not read again.
+    """
+    wh, feed = open_job(spark, data_dir, root, "versions")
+    path, listed = f"{wh.root}/record_states", f"{wh.root}/record_states_batches"
+    new = checked_batches(feed.batches, feed.targets, feed.rows).where("status = 'accepted' AND rows > 0").select("batch_id")
+    if latest_version(spark, listed):
+        new = new.join(spark.read.schema("batch_id long").parquet(f"{listed}/v-*"), "batch_id", "left_anti")
+    new = new.checkpoint()
+    if latest_version(spark, listed) is None or not new.isEmpty():
+        rows = fd.loadable_rows(feed.rows.join(new, "batch_id", "left_semi"), feed.batches, feed.targets, any_mode=False)
+        last = F.max(F.struct("received_at", "value", "name", "created_at")).alias("last")
+        states = rows.where(F.col("id").isNotNull()).groupBy("table_name", "id", "batch_id", "submitted_at").agg(last)
+        states = states.select("table_name", "id", "batch_id", "submitted_at", "last.name", "last.value", "last.created_at")
+        states.write.parquet(next_version(spark, path))
+        new.write.parquet(next_version(spark, listed))
+    # A run that stopped before its batches were listed has left states that a later run wrote again.
+    states = spark.read.schema(STATES).parquet(f"{path}/v-*").dropDuplicates(["table_name", "id", "batch_id"])
+    states = states.join(feed.batches.select("batch_id"), "batch_id", "left_semi")
+    record = Window.partitionBy("table_name", "id").orderBy("submitted_at", "batch_id")
+    state = F.struct("name", "value", "created_at")
+    changed = states.withColumn("before", F.lag(state).over(record)).where(~state.eqNullSafe(F.col("before")))
+    return changed.select(
+        "table_name", "id", F.row_number().over(record).cast("long").alias("version"), "name", "value",
+        "created_at", "batch_id", F.col("submitted_at").alias("valid_from"), F.lead("submitted_at").over(record).alias("valid_to"),
+    )

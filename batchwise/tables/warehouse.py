@@ -19,6 +19,7 @@ workspace; the table is then reached through its warehouse only.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from dataclasses import dataclass
@@ -172,6 +173,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs: dict[str, TableSpec] = {}
+        self._kept: dict[str, TableSpec] = {}
+        # A job of many small writes can turn this off, and enter its tables once at the end.
+        self.in_catalog = True
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None, label: str) -> Warehouse:
@@ -204,6 +208,9 @@ class Warehouse:
 
     def _register(self, spec: TableSpec, path: str, recover: bool = True) -> None:
         """Enter a table version in the catalog. The table itself doesn't depend on it, so failures are only logged."""
+        self._keep_spec(spec)
+        if not self.in_catalog:
+            return
         try:
             if "." in spec.name:
                 self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{spec.name.split('.', 1)[0]}`")
@@ -225,6 +232,33 @@ class Warehouse:
         """Make a table's spec known without creating it (a replace creates it)."""
         self.specs[spec.name] = spec
 
+    def tables(self) -> list[str]:
+        """Names of all tables that are stored here, whoever wrote them."""
+        found, folders = [], [""]
+        while folders:
+            below = folders.pop()
+            path, files = _hadoop_path(self.spark, f"{self.root}/tables{below}")
+            names = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+            if any(name.startswith("v-") for name in names):
+                found.append(below.strip("/").replace("/", "."))
+            else:
+                folders += [f"{below}/{name}" for name in names]
+        return sorted(name for name in found if self.exists(name))
+
+    def _spec_path(self, name: str) -> str:
+        return f"{self.root}/_meta/tables/{name}.json"
+
+    def _keep_spec(self, spec: TableSpec) -> None:
+        """Store a table's declaration beside the tables, so that any session can describe it."""
+        if self._kept.get(spec.name) == spec:
+            return
+        path, files = _hadoop_path(self.spark, self._spec_path(spec.name))
+        out = files.create(path, True)
+        fields = [f.jsonValue() for f in spec.extra]
+        out.write(json.dumps({"schema": spec.schema.jsonValue(), "partition_by": spec.partition_by, "extra": fields}).encode())
+        out.close()
+        self._kept[spec.name] = spec
+
     def create(self, spec: TableSpec) -> bool:
         """Create an empty table unless it already exists here; True when created."""
         self.specs[spec.name] = spec
@@ -237,6 +271,13 @@ class Warehouse:
         return True
 
     def spec(self, name: str) -> TableSpec:
+        """A table's declaration, by this session or by the one that wrote the table."""
+        if name not in self.specs:
+            if not path_exists(self.spark, self._spec_path(name)):
+                raise RuntimeError(f"table {name} does not exist")
+            kept = json.loads(self.spark.read.text(self._spec_path(name), wholetext=True).first()[0])
+            extra = tuple(T.StructField.fromJson(f) for f in kept["extra"])
+            self.specs[name] = TableSpec(name, T.StructType.fromJson(kept["schema"]), kept["partition_by"], extra)
         return self.specs[name]
 
     # reads -----------------------------------------------------------------
@@ -320,6 +361,10 @@ class Warehouse:
                     self._write(spec, shaped.limit(0), path, "errorifexists")
                 self._register(specs[target], path)
 
+    def enter(self, name: str) -> None:
+        """Enter a table's current version in the catalog."""
+        self._refresh(self.spec(name), self.location(name))
+
     def _refresh(self, spec: TableSpec, path: str) -> None:
         """Let the catalog see new partitions and files of the current version."""
         self._register(spec, path)

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from batchwise.jobs import loads, upkeep
+from batchwise.jobs import loads, reports, upkeep
 from batchwise.plans.batches import Replay, checked_batches
 from batchwise.sources.feed import Feed
 from batchwise.tables.warehouse import Warehouse, facts_spec
@@ -116,3 +116,26 @@ def test_a_day_without_rows_changes_nothing(spark, sf001, root):
     assert loads.analyze_day(spark, sf001, table=name, day="1999-1-1", root=root).isEmpty()
     assert same_rows(wh.read(info["stats_table"]), before)
     assert before.first()["analysis_time"][:2] == "20" and len(before.first()["analysis_time"]) == 19
+
+
+def test_questions_are_answered_from_what_is_stored(spark, sf001, root):
+    upkeep.clean_facts(spark, sf001, root=root)
+    loads.replay_batches(spark, sf001, root=root)
+    names = {f"{r.namespace}.{r.table}" for r in loads.list_tables(spark, sf001, root=root).collect()}
+    targets = {t["table_name"] for t in loads.targets(Feed(spark, sf001))}
+    assert names == targets | {f"{name}_clean" for name in targets}
+    clean = loads.describe_table(spark, sf001, f"{min(targets)}_clean", root=root).collect()
+    assert {r.col_name for r in clean} == {"id", "name", "value", "date", "created_at", "copies"}
+    assert [r.col_name for r in clean if r.is_partition] == ["date"]
+
+    name = loads.default_target(Feed(spark, sf001), "date")
+    wh, _ = opened(spark, sf001, root)
+    wh.append(name, spark.createDataFrame([(1, "made up", 1.0, "2031-01-01", None)], loads.FACTS))
+    day = loads.select_day_rows(spark, sf001, root=root)
+    assert [tuple(r)[:4] for r in day.collect()] == [(name, None, 1, "made up")]
+    plan = day._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    total = loads.adhoc_sql(spark, sf001, "SELECT count(*) FROM facts", root=root).first()[0]
+    assert total == sum(wh.read(n).count() for n in targets)
+    with pytest.raises(RuntimeError, match=name):
+        reports.warehouse_overview(spark, sf001, root=root)
