@@ -9,9 +9,11 @@ keep their batch, its rows are replaced and not doubled.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 from batchwise.functions.dates import utc_day
 from batchwise.functions.stats import day_stats
 from batchwise.jobs.loads import create_targets, open_job, run_time
-from batchwise.plans.batches import checked_batches, lineage
+from batchwise.plans.batches import checked_batches
 from batchwise.sources.feed import Feed
 from batchwise.tables.warehouse import LOG, Warehouse, latest_version, next_version
 
@@ -29,6 +31,7 @@ RUN_ROWS = (
     "run_day date, table_name string, date string, rows long, record_count long, total_value double, avg_value double,"
     " deleted boolean"
 )
+RUN_FIELDS = [field.split()[0] for field in RUN_ROWS.split(", ")]
 LEDGER = "batch_id long, run_day date, run string"
 
 
@@ -39,6 +42,7 @@ class Schedule:
         self.wh, self.feed, self.spark = wh, feed, wh.spark
         self.targets = {t["table_name"]: t for t in create_targets(wh, feed)}
         self.ledger_path = f"{wh.root}/schedule/ledger"
+        self._last_ids: dict[str, int] | None = None
         self.refreshed_path = f"{wh.root}/schedule/refreshed"
 
     def ledger(self) -> DataFrame:
@@ -61,14 +65,17 @@ class Schedule:
 
     def run_all(self) -> None:
         """Run every day that has pending batches, in order, then renew the statistics tables."""
-        pending = self.pending().checkpoint()
         held = self._held()
-        self.wh.in_catalog = False
-        for row in pending.select("run_day").distinct().orderBy("run_day").collect():
-            self.run_day(row[0], pending.where(F.col("run_day") == F.lit(row[0])), held)
-        self.wh.in_catalog = True
+        for day, batches in groupby(self.in_order(self.pending()), key=lambda load: load["run_day"]):
+            self.run_day(day, list(batches), held)
         self.refresh_statistics()
 
+    @staticmethod
+    def in_order(batches: DataFrame) -> Iterator[Row]:
+        """Batches as they are to be applied, fetched part by part."""
+        columns = ["run_day", "table_name", "batch_id", "mode", "date", "rows"]
+        return batches.orderBy("submitted_at", "batch_id").select(*columns).checkpoint().toLocalIterator()
+
     def _held(self) -> dict[str, dict[str, int]]:
         """Rows of each table by date, as the last run left them."""
         held: dict[str, dict[str, int]] = {name: {} for name in self.targets}
@@ -76,30 +83,34 @@ class Schedule:
             held[row.table_name][row.date] = row.rows
         return held
 
-    def run_day(self, day: date, batches: DataFrame, held: dict[str, dict[str, int]]) -> None:
+    def run_day(self, day: date, batches: list[Row], held: dict[str, dict[str, int]]) -> None:
         """Apply one day's batches, and record what the tables hold of each date touched."""
         loads: dict[str, list[Row]] = {}
-        for load in lineage(batches).orderBy("load_id").collect():
+        for load in batches:
             loads.setdefault(load["table_name"], []).append(load)
+        self.wh.in_catalog = False
         with ThreadPoolExecutor(len(loads)) as pool:
             parts = list(pool.map(lambda name: self._load(name, loads[name], held[name]), loads))
+        self.wh.in_catalog = True
         run = f"{day}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.wh.root}/schedule/runs/{run}"
-        stats = reduce(DataFrame.unionByName, parts).withColumn("run_day", F.lit(day))
-        stats.select(*(field.split()[0] for field in RUN_ROWS.split(", "))).coalesce(1).write.parquet(path)
+        stats = reduce(DataFrame.unionByName, parts).withColumn("run_day", F.lit(day)).select(*RUN_FIELDS).collect()
+        self._write(stats, RUN_ROWS).write.parquet(f"{self.wh.root}/schedule/runs/{run}")
         self._log(loads, held)
-        done = [(load["batch_id"], day, run) for name in loads for load in loads[name]]
-        self.spark.createDataFrame(done, LEDGER).coalesce(1).write.parquet(next_version(self.spark, self.ledger_path))
-        for row in self.spark.read.schema(RUN_ROWS).parquet(path).collect():
+        done = [(load["batch_id"], day, run) for load in batches]
+        self._write(done, LEDGER).write.parquet(next_version(self.spark, self.ledger_path))
+        for row in stats:
             held[row.table_name].pop(row.date, None)
             if not row.deleted:
                 held[row.table_name][row.date] = row.rows
 
+    def _write(self, rows: list, schema: str | T.StructType) -> DataFrame:
+        return self.spark.createDataFrame(rows, schema).coalesce(1)
+
     def _load(self, name: str, loads: list[Row], held: dict[str, int]) -> DataFrame:
         """Bring one table up to date; return the statistics of the dates touched, from the stored rows."""
         spec, stored = self.wh.spec(name), self.wh.read(name, extra=True)
         ids = [load["batch_id"] for load in loads]
-        alive = [(load["batch_id"], load["date"]) for load in loads if load["killed_by"] is None]
+        alive = surviving(loads)
         landed = self.feed.rows.where(F.col("batch_id").isin([b for b, _ in alive]))
         days = self.spark.createDataFrame(alive, "batch_id long, date string")
         rows = landed.join(F.broadcast(days), "batch_id").select("id", "name", "value", "date", "created_at", "batch_id")
@@ -125,7 +136,9 @@ class Schedule:
 
     def _log(self, loads: dict[str, list[Row]], held: dict[str, dict[str, int]]) -> None:
         """Log each batch as a load of its own, with the rows that it added and removed."""
-        last = dict(self.wh.load_log().groupBy("table_name").agg(F.max("load_id")).collect())
+        if self._last_ids is None:
+            self._last_ids = dict(self.wh.load_log().groupBy("table_name").agg(F.max("load_id")).collect())
+        last = self._last_ids
         rows = []
         for name, batches in loads.items():
             now = dict(held[name])
@@ -135,13 +148,14 @@ class Schedule:
                 for day in gone:
                     now.pop(day, None)
                 now[load["date"]] = now.get(load["date"], 0) + load["rows"]
+                last[name] = number
                 parts: dict[str | None, list[int]] = {}
                 for day, added, removed in [(load["date"], load["rows"], 0), *((day, 0, n) for day, n in gone.items())]:
                     part = parts.setdefault(day if self.wh.spec(name).partition_by else None, [0, 0])
                     part[0], part[1] = part[0] + added, part[1] + removed
                 rows += [(name, number, load["batch_id"], None, load["mode"], day, *counts) for day, counts in parts.items()]
-        log = self.spark.createDataFrame(rows, LOG).withColumn("loaded_at", F.current_timestamp())
-        log.coalesce(1).write.mode("append").parquet(self.wh.log_path)
+        log = self._write(rows, LOG).withColumn("loaded_at", F.current_timestamp())
+        log.write.mode("append").parquet(self.wh.log_path)
 
     def refresh_statistics(self) -> None:
         """Bring the statistics tables in line with all runs since they were last brought in line."""
@@ -167,6 +181,18 @@ class Schedule:
         new.write.parquet(next_version(self.spark, self.refreshed_path))
 
 
+def surviving(loads: list[Row]) -> list[tuple[int, str]]:
+    """Batches of one table, with their date, whose rows none of the batches after them replaces."""
+    alive: list[tuple[int, str]] = []
+    for load in loads:
+        if load["mode"] == "replace":
+            alive = []
+        elif load["mode"] == "replace_dates":
+            alive = [(batch, day) for batch, day in alive if day != load["date"]]
+        alive.append((load["batch_id"], load["date"]))
+    return alive
+
+
 def latest(history: DataFrame) -> DataFrame:
     """The last run's row for each table and date."""
     newest = Window.partitionBy("table_name", "date").orderBy(F.desc("run_day"))
@@ -197,9 +223,9 @@ def warehouse_round_trip(
     names, held = [], []
     for number, chosen in enumerate((early, ~early)):
         schedule = Schedule(Warehouse(spark, wh.root), feed)
-        batches = schedule.pending().where(chosen).checkpoint()
-        if not batches.isEmpty():
-            schedule.run_day(batches.agg(F.max("run_day")).first()[0], batches, schedule._held())
+        batches = list(schedule.in_order(schedule.pending().where(chosen)))
+        if batches:
+            schedule.run_day(batches[-1]["run_day"], batches, schedule._held())
             schedule.refresh_statistics()
         if number == 0:
             held = [(name, day, rows) for name, days in schedule._held().items() for day, rows in days.items()]
