@@ -9,10 +9,10 @@ weight per n-gram and language, and a batch of texts is scored by one matrix pro
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 
 from batchwise.llm.texts import label_sample, map_texts, ngram_buckets
@@ -20,7 +20,7 @@ from batchwise.llm.texts import label_sample, map_texts, ngram_buckets
 LONGEST = 3
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
 
-    def predict(self, texts: list[str | None], block: int = 256) -> tuple[list[str], list[float]]:
+    def predict(self, texts: list[str | None], block: int = 64) -> tuple[list[str], list[float]]:
         """Language and score of each text; `und` and 0 if it is null or has no letter."""
         languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
         known = [i for i, text in enumerate(texts) if text and _LETTER.search(text)] if self.languages else []

@@ -29,8 +29,8 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-#: A string that may be a key without a known form: long, with at least one digit.
-CANDIDATE = r"(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{20,}"
+#: A string that may be a key without a known form: long, and with a digit wherever it stands.
+CANDIDATE, DIGIT = r"[A-Za-z0-9+/_-]{20,}", "[0-9]"
 #: By encoding: what its strings look like, its alphabet, and how often two characters of an ordinary
 #: string in it are the same (a random string has 1 / alphabet size). Each candidate fits at least one.
 #: The last value is the share of digits in a random string, or 0 if their places are not tested.
@@ -159,7 +159,7 @@ def _candidates(text: Column) -> Column:
             chosen = F.when(span["found"].rlike(encoding[0]), F.lit(encoding[value])).otherwise(chosen)
         return chosen
 
-    spans = _spans(text, CANDIDATE, "random")
+    spans = F.filter(_spans(text, CANDIDATE, "random"), lambda s: s["found"].rlike(DIGIT))
     spans = F.transform(spans, lambda s: s.withField("alphabet", encoding(s, 1)).withField("ordinary", encoding(s, 2)))
     spans = F.transform(spans, lambda s: s.withField("digits", encoding(s, 3)))
     spans = F.transform(spans, lambda s: s.withField("squares", _evenness(s)))

@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 from batchwise.tables.warehouse import workspace
 
 #: Most bytes of text that one call of a text function gets, unless a single text is longer.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 #: Most bytes that a Remembered takes, estimated from the lengths of its keys.
 REMEMBERED_BYTES = 96 << 20
+#: Parts of a label in which its rows are ranked first.
+PARTS = 1009
 #: The setting by which Spark removes shuffle files at the end of a query instead of some time later.
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -120,15 +122,18 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
 def label_sample(labelled: DataFrame, doc_id: str, label: str, per_label: int) -> DataFrame:
     """At most about `per_label` rows of each label, chosen by a hash of the id.
 
-    Only ids and labels are ranked; the texts of the chosen rows are then read by a plain filter.
+    Only ids and labels are ranked, first within parts of each label and then among what those leave; the
+    texts of the chosen rows are then read by a plain filter.
     Rows that repeat an id are chosen together, so the whole is cut at twice the expected size.
     """
     drawn = F.xxhash64(F.lit("label sample"), F.col(doc_id))
-    order = Window.partitionBy(label).orderBy("drawn")
+    parts, whole = (Window.partitionBy(label, *part).orderBy("drawn") for part in (["part"], []))
     last = (
         labelled.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
-        .select(label, drawn.alias("drawn"))
-        .withColumn("place", F.row_number().over(order))
+        .select(label, drawn.alias("drawn"), F.pmod(drawn, F.lit(PARTS)).alias("part"))
+        .withColumn("place", F.row_number().over(parts))
+        .where(F.col("place") <= per_label)
+        .withColumn("place", F.row_number().over(whole))
         .where(F.col("place") <= per_label)
         .groupBy(label)
         .agg(F.max("drawn").alias("last"))
