@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from batchwise.llm.places import with_places
 from batchwise.llm.texts import map_texts, saved
-from batchwise.llm.turn_plans import LETTERS, ROLES, kept_turns, plan_repairs
+from batchwise.llm.turn_plans import LETTERS, kept_turns, plan_repairs
 
 BLANKS = " \t\n\x0b\f\r"
 #: Turns whose letters are brought together at first.
