@@ -23,7 +23,7 @@ from batchwise.functions.dates import normalize_date_arg, utc_day
 from batchwise.functions.stats import day_stats
 from batchwise.operators import facts as fx
 from batchwise.operators import feed as fd
-from batchwise.plans.batches import LOAD_MODES, Replay, checked_batches, lineage, registry, replay_log
+from batchwise.plans.batches import LOAD_MODES, Replay, checked_batches, lineage, registry
 from batchwise.sources.feed import Feed
 from batchwise.tables.warehouse import (
     DAY_COLUMN, FACTS, LOG, STATS, TableSpec, Warehouse, facts_spec, latest_version, next_version, partition_counts,
@@ -472,7 +472,7 @@ def select_day_rows(spark: SparkSession, data_dir: str, day: str | None = None,
     rows = wh.read_all([t["table_name"] for t in load_missing(wh, feed)])
     if day is None:
         day = rows.agg(F.max("date")).first()[0]
-    return rows.where(F.col("date") == F.lit(day)).select("table_name", "batch_id", *FACT_OUT)
+    return fx.select_day_rows(rows, day).select("table_name", "batch_id", *FACT_OUT)
 
 
 # Day-partitioned tables ------------------------------------------------------

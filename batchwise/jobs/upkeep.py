@@ -24,7 +24,7 @@ from batchwise.operators import history as hs
 from batchwise.plans.batches import Replay, checked_batches
 from batchwise.sources.feed import Feed
 from batchwise.tables.warehouse import (
-    FACTS, TableSpec, Warehouse, facts_spec, latest_version, log_partition, next_version, stats_spec, write_with_log,
+    FACTS, TableSpec, Warehouse, latest_version, log_partition, next_version, stats_spec, write_with_log,
 )
 
 CLEAN_FACTS = T.StructType([*FACTS.fields, T.StructField("copies", T.LongType())])
