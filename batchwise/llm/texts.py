@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
@@ -110,6 +111,10 @@ def map_texts(
                 columns = [part.column(name) for name in names]
                 columns += [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=[*names, *added.names])
+        # The worker goes on with other tasks. What refers to itself, as encoders do, would stay in its memory.
+        del apply
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, StructType([*kept, *added]))
 
