@@ -9,7 +9,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,8 +20,6 @@ from batchwise.tables.warehouse import workspace
 CHUNK_BYTES = 4 << 20
 #: Most bytes that a Remembered takes, estimated from the lengths of its keys.
 REMEMBERED_BYTES = 96 << 20
-#: Parts of a label in which its rows are ranked first.
-PARTS = 1009
 #: The setting by which Spark removes shuffle files at the end of a query instead of some time later.
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -125,29 +123,20 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
 
 
 def label_sample(labelled: DataFrame, doc_id: str, label: str, per_label: int) -> DataFrame:
-    """At most about `per_label` rows of each label, chosen by a hash of the id.
+    """About `per_label` rows of each label, or all if it has fewer, chosen by a hash of the id.
 
-    Only ids and labels are ranked, first within parts of each label and then among what those leave; the
-    texts of the chosen rows are then read by a plain filter.
-    Rows that repeat an id are chosen together, so the whole is cut at twice the expected size.
+    Labels are only counted; a label's count says up to which hash its rows are taken, so no label's rows
+    have to be ranked together. Rows that repeat an id are chosen together, so the whole is cut at twice
+    the expected size.
     """
+    usable = labelled.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
+    counts = usable.groupBy(label).agg(F.count("*").alias("rows")).collect()
     drawn = F.xxhash64(F.lit("label sample"), F.col(doc_id))
-    parts, whole = (Window.partitionBy(label, *part).orderBy("drawn") for part in (["part"], []))
-    last = (
-        labelled.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
-        .select(label, drawn.alias("drawn"), F.pmod(drawn, F.lit(PARTS)).alias("part"))
-        .withColumn("place", F.row_number().over(parts))
-        .where(F.col("place") <= per_label)
-        .withColumn("place", F.row_number().over(whole))
-        .where(F.col("place") <= per_label)
-        .groupBy(label)
-        .agg(F.max("drawn").alias("last"))
-        .collect()
-    )
     chosen = F.lit(False)
-    for row in last:
-        chosen |= (F.col(label) == F.lit(row[0])) & (drawn <= F.lit(row[1]))
-    return labelled.where(chosen).limit(2 * per_label * max(len(last), 1))
+    for value, rows in counts:
+        last = (per_label << 64) // max(rows, per_label) - (1 << 63) - 1
+        chosen |= (F.col(label) == F.lit(value)) & (drawn <= F.lit(last))
+    return usable.where(chosen).limit(2 * per_label * max(len(counts), 1))
 
 
 def ngram_buckets(text: str, longest: int, buckets: int) -> np.ndarray:
