@@ -44,7 +44,8 @@ def _lookup(batches: DataFrame, targets: DataFrame, any_mode: bool = True, need_
     return c.where(ok).select("batch_id", "table_name", "date", "submitted_at")
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_to_end(query_writer, checkpoint: str) -> None:
+    """Run a stream over all that has landed, going on from its checkpoint."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -60,7 +61,7 @@ def landing_facts(spark: SparkSession, landing: str, batches: DataFrame, targets
     """
     stream = landed_stream(spark, landing, files_per_trigger)
     facts = stream.join(_lookup(batches, targets), "batch_id").select(*FACT_COLUMNS)
-    _run(facts.writeStream.format("parquet").partitionBy("table_name", "date")
+    run_to_end(facts.writeStream.format("parquet").partitionBy("table_name", "date")
          .option("path", f"{root}/facts"), f"{root}/_checkpoints/facts")
     checked = (checked_batches(batches, targets).select(
         "batch_id", "known_target", F.col("date").alias("_d"), F.lit(True).alias("_found")))
@@ -71,7 +72,7 @@ def landing_facts(spark: SparkSession, landing: str, batches: DataFrame, targets
         F.when(F.col("_found").isNull(), "unknown_batch")
         .when(F.col("_d").isNull(), "invalid_date").otherwise("unknown_table").alias("reason"),
     )
-    _run(bad.writeStream.format("parquet").option("path", f"{root}/quarantine"), f"{root}/_checkpoints/quarantine")
+    run_to_end(bad.writeStream.format("parquet").option("path", f"{root}/quarantine"), f"{root}/_checkpoints/quarantine")
     schema = T.StructType([f for f in FEED_ROWS.fields if f.name in FACT_COLUMNS] + [
         T.StructField("table_name", T.StringType()), T.StructField("date", T.StringType())])
     return spark.read.schema(schema).parquet(f"{root}/facts").select(*FACT_COLUMNS)
@@ -102,7 +103,7 @@ def daily_stats_stream(spark: SparkSession, landing: str, batches: DataFrame, ta
         F.size(F.collect_set("batch_id")).cast("long").alias("batches"),
         *day_stats(),
     )
-    _run(agg.writeStream.outputMode("update").foreachBatch(_keyed_updates(root)), f"{root}/_checkpoints/stats")
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_keyed_updates(root)), f"{root}/_checkpoints/stats")
     schema = T.StructType([
         T.StructField("table_name", T.StringType()), T.StructField("date", T.StringType()),
         T.StructField("rows", T.LongType()), T.StructField("batches", T.LongType()),
@@ -121,7 +122,7 @@ def hourly_windows_stream(spark: SparkSession, landing: str, batches: DataFrame,
         "table_name", F.window("created_at", "1 hour").alias("w")
     ).agg(F.count(F.lit(1)).alias("rows")).select(
         "table_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows")
-    _run(agg.writeStream.outputMode("update").foreachBatch(_keyed_updates(root)), f"{root}/_checkpoints/windows")
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_keyed_updates(root)), f"{root}/_checkpoints/windows")
     schema = T.StructType([
         T.StructField("table_name", T.StringType()), T.StructField("window_start", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()), T.StructField("rows", T.LongType()),
@@ -134,7 +135,7 @@ def dedup_stream(spark: SparkSession, landing: str, root: str, bound: str = "1 h
     """Landed rows with exact repeats dropped; state is kept only ``bound`` past a row's arrival."""
     stream = landed_stream(spark, landing, files_per_trigger)
     distinct = stream.withWatermark("received_at", bound).dropDuplicates(FEED_ROWS.fieldNames())
-    _run(distinct.writeStream.format("parquet").option("path", f"{root}/distinct"), f"{root}/_checkpoints/distinct")
+    run_to_end(distinct.writeStream.format("parquet").option("path", f"{root}/distinct"), f"{root}/_checkpoints/distinct")
     return spark.read.schema(FEED_ROWS).parquet(f"{root}/distinct")
 
 
@@ -155,7 +156,7 @@ def upsert_latest_stream(spark: SparkSession, landing: str, batches: DataFrame,
         df.groupBy("table_name", "id").agg(F.max(order).alias("v")).write.mode("overwrite").parquet(
             f"{root}/versions/trigger={trigger}")
 
-    _run(stream.writeStream.foreachBatch(merge), f"{root}/_checkpoints/upsert")
+    run_to_end(stream.writeStream.foreachBatch(merge), f"{root}/_checkpoints/upsert")
     versions = spark.read.parquet(f"{root}/versions")
     latest = versions.groupBy("table_name", "id").agg(F.max("v").alias("_l"))
     return latest.select(
