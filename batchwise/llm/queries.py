@@ -61,8 +61,7 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         contamination.contaminated().alias("contaminated"),
-        "longest_match",
-        "match_start",
+        *contamination.MATCH,
     )
 
 
