@@ -10,8 +10,10 @@ differ in at most one bit meet under a 12-bit codeword index (each segment has o
 Three differing bits fall on the three segments in one of two ways:
 
 * one segment has none and another at most one: they meet under (first as it is, codeword of second);
-* each segment has exactly one: they meet under the codewords of the first two segments, and the
-  parity of all three is flipped.
+* each segment has exactly one: they meet under the codewords of the first two segments and the half
+  of the third that is the same, and the parity of all three is flipped.
+
+So every key has 33 bits or more, and texts that are not alike rarely meet.
 
 Every pair that meets is then checked bit by bit.
 """
@@ -103,11 +105,13 @@ def _keys(bits: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
                 sought.append(_distinct(number, exact[:, None] | near))
     odd = [np.bitwise_count(part).astype(np.int64) & 1 for part in parts]
     parity, flipped = odd[0] | odd[1] << 1 | odd[2] << 2, 7 - (odd[0] | odd[1] << 1 | odd[2] << 2)
-    case = np.int64(9) << 40
     (own0, near0), (own1, near1) = coded[:2]
-    stored.append(np.stack([number, case | parity << 24 | own0 << 12 | own1]))
     both = (near0[:, :, None] << 12 | near1[:, None, :]).reshape(len(bits), near0.shape[1] * near1.shape[1])
-    sought.append(_distinct(number, case | flipped[:, None] << 24 | both))
+    both = _distinct(number, both)
+    for case, half in ((9, parts[2] >> 10), (10, parts[2] & 1023)):
+        half = np.int64(case) << 40 | half.astype(np.int64) << 27
+        stored.append(np.stack([number, half | parity << 24 | own0 << 12 | own1]))
+        sought.append(np.stack([both[0], (half | flipped << 24)[both[0]] | both[1]]))
     return stored, sought
 
 
