@@ -4,8 +4,9 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from batchwise.jobs import loads
-from batchwise.sources.feed import FEED_BATCHES, FEED_ROWS, LOAD_TARGETS
+from batchwise.jobs import loads, schedule
+from batchwise.plans.batches import Replay
+from batchwise.sources.feed import FEED_BATCHES, FEED_ROWS, LOAD_TARGETS, Feed
 from batchwise.tables import warehouse
 from batchwise.tables.warehouse import Warehouse
 
@@ -75,3 +76,16 @@ def test_a_failed_swap_leaves_the_batch_before(spark, tmp_path, monkeypatch):
     wh = Warehouse(spark, root)
     assert {r.date for r in wh.read("turns.dated").collect()} == {"2024-03-02"}
     assert {r.batch_id for r in wh.load_log().collect()} == {0, 1}
+
+
+def test_a_day_is_taken_from_the_feed_once_for_all_tables(spark, tmp_path, monkeypatch):
+    data, plans, write = made_feed(spark, tmp_path / "feed", [("day.dated", 5, "append"), ("day.plain", 5, "append")]), [], loads.write_with_log
+
+    def seen(wh, name, mode, rows, *more):
+        plans.append(rows._jdf.queryExecution().toString())
+        return write(wh, name, mode, rows, *more)
+
+    monkeypatch.setattr(loads, "write_with_log", seen)
+    found = loads.daily_run(spark, data, day="2024-03-05", root=f"{tmp_path}/lake").collect()
+    assert {(r.table_name, r.record_count, r.total_value) for r in found} == {("day.dated", 1, 0.25), ("day.plain", 1, 2.25)}
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
