@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -32,6 +31,7 @@ RUN_ROWS = (
     " deleted boolean"
 )
 RUN_FIELDS = [field.split()[0] for field in RUN_ROWS.split(", ")]
+FACT_ROWS = ["id", "name", "value", "date", "created_at", "batch_id"]
 LEDGER = "batch_id long, run_day date, run string"
 
 
@@ -42,6 +42,7 @@ class Schedule:
         self.wh, self.feed, self.spark = wh, feed, wh.spark
         self.targets = {t["table_name"]: t for t in create_targets(wh, feed)}
         self.ledger_path = f"{wh.root}/schedule/ledger"
+        self.landed_path = f"{wh.root}/_staging/landed-{uuid.uuid4().hex[:12]}"
         self._last_ids: dict[str, int] | None = None
         self.refreshed_path = f"{wh.root}/schedule/refreshed"
 
@@ -70,11 +71,27 @@ class Schedule:
             self.run_day(day, list(batches), held)
         self.refresh_statistics()
 
-    @staticmethod
-    def in_order(batches: DataFrame) -> Iterator[Row]:
-        """Batches as they are to be applied, fetched part by part."""
+    def in_order(self, batches: DataFrame) -> Iterator[Row]:
+        """Batches as they are to be applied, fetched part by part.
+
+        Their rows are dealt to a folder for each day and table first, so that the feed is read once and
+        not by every run.
+        """
         columns = ["run_day", "table_name", "batch_id", "mode", "date", "rows"]
-        return batches.orderBy("submitted_at", "batch_id").select(*columns).checkpoint().toLocalIterator()
+        batches = batches.orderBy("submitted_at", "batch_id").select(*columns).checkpoint()
+        target = F.array_position(F.array(*map(F.lit, self.targets)), F.col("table_name")).alias("target")
+        rows = self.feed.rows.join(F.broadcast(batches.select("batch_id", "run_day", target, "date")), "batch_id")
+        rows = rows.select(*FACT_ROWS, "run_day", "target").hint("rebalance", "run_day", "target")
+        rows.write.partitionBy("run_day", "target").parquet(self.landed_path)
+        return batches.toLocalIterator()
+
+    def _landed(self, name: str, loads: list[Row]) -> DataFrame:
+        """The rows of one table's batches."""
+        spec = self.wh.spec(name)
+        target = list(self.targets).index(name) + 1
+        days = sorted({load["run_day"] for load in loads})
+        paths = [f"{self.landed_path}/run_day={day}/target={target}" for day in days]
+        return self.spark.read.schema(T.StructType([*spec.schema, *spec.extra])).parquet(*paths)
 
     def _held(self) -> dict[str, dict[str, int]]:
         """Rows of each table by date, as the last run left them."""
@@ -93,7 +110,7 @@ class Schedule:
             parts = list(pool.map(lambda name: self._load(name, loads[name], held[name]), loads))
         self.wh.in_catalog = True
         run = f"{day}-{uuid.uuid4().hex[:12]}"
-        stats = reduce(DataFrame.unionByName, parts).withColumn("run_day", F.lit(day)).select(*RUN_FIELDS).collect()
+        stats = [Row(*RUN_FIELDS)(day, *row) for part in parts for row in part]
         self._write(stats, RUN_ROWS).write.parquet(f"{self.wh.root}/schedule/runs/{run}")
         self._log(loads, held)
         done = [(load["batch_id"], day, run) for load in batches]
@@ -106,33 +123,29 @@ class Schedule:
     def _write(self, rows: list, schema: str | T.StructType) -> DataFrame:
         return self.spark.createDataFrame(rows, schema).coalesce(1)
 
-    def _load(self, name: str, loads: list[Row], held: dict[str, int]) -> DataFrame:
+    def _load(self, name: str, loads: list[Row], held: dict[str, int]) -> list[tuple]:
         """Bring one table up to date; return the statistics of the dates touched, from the stored rows."""
-        spec, stored = self.wh.spec(name), self.wh.read(name, extra=True)
+        spec = self.wh.spec(name)
         ids = [load["batch_id"] for load in loads]
-        alive = surviving(loads)
-        landed = self.feed.rows.where(F.col("batch_id").isin([b for b, _ in alive]))
-        days = self.spark.createDataFrame(alive, "batch_id long, date string")
-        rows = landed.join(F.broadcast(days), "batch_id").select("id", "name", "value", "date", "created_at", "batch_id")
+        rows = self._landed(name, loads).where(F.col("batch_id").isin(surviving(loads)))
         touched = {load["date"] for load in loads}
         if any(load["mode"] == "replace" for load in loads):
             self.wh.replace(name, rows)
             touched |= held.keys()
         else:
             wiped = {load["date"] for load in loads if load["mode"] == "replace_dates"}
+            stored = self.wh.read_dates(name, touched - wiped) if spec.partition_by == "date" else self.wh.read(name, extra=True)
             # Rows of these very batches are there only if an earlier attempt stopped after writing them.
             kept = stored.where(~F.coalesce(F.col("date").isin(*wiped) | F.col("batch_id").isin(ids), F.lit(False)))
+            rows = rows.unionByName(kept.select(*FACT_ROWS))
             if spec.partition_by == "date":
-                kept = kept.where(F.col("date").isin(*touched))
-                self.wh.replace_partitions(name, rows.unionByName(kept.select(*rows.columns)))
+                self.wh.replace_partitions(name, rows)
             else:
-                self.wh.replace(name, rows.unionByName(kept.select(*rows.columns)))
-        keys = self.spark.createDataFrame([(name, day) for day in touched], "table_name string, date string")
-        facts = self.wh.read(name).where(F.col("date").isin(*touched)).groupBy("date")
-        stats = keys.join(facts.agg(F.count("*").alias("rows"), *day_stats()), "date", "left")
-        deleted = F.col("rows").isNull().alias("deleted")
-        counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "record_count")]
-        return stats.select("table_name", "date", *counts, "total_value", "avg_value", deleted)
+                self.wh.replace(name, rows)
+        facts = self.wh.read_dates(name, touched).groupBy("date")
+        found = {row["date"]: row for row in facts.agg(F.count("*").alias("rows"), *day_stats()).collect()}
+        none = (0, 0, None, None, True)
+        return [(name, date, *(found[date][1:] + (False,) if date in found else none)) for date in sorted(touched)]
 
     def _log(self, loads: dict[str, list[Row]], held: dict[str, dict[str, int]]) -> None:
         """Log each batch as a load of its own, with the rows that it added and removed."""
@@ -181,8 +194,8 @@ class Schedule:
         new.write.parquet(next_version(self.spark, self.refreshed_path))
 
 
-def surviving(loads: list[Row]) -> list[tuple[int, str]]:
-    """Batches of one table, with their date, whose rows none of the batches after them replaces."""
+def surviving(loads: list[Row]) -> list[int]:
+    """Batches of one table whose rows none of the batches after them replaces."""
     alive: list[tuple[int, str]] = []
     for load in loads:
         if load["mode"] == "replace":
@@ -190,7 +203,7 @@ def surviving(loads: list[Row]) -> list[tuple[int, str]]:
         elif load["mode"] == "replace_dates":
             alive = [(batch, day) for batch, day in alive if day != load["date"]]
         alive.append((load["batch_id"], load["date"]))
-    return alive
+    return [batch for batch, _ in alive]
 
 
 def latest(history: DataFrame) -> DataFrame:

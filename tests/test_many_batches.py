@@ -102,3 +102,16 @@ def test_current_facts_do_not_shuffle_the_feed(spark, tmp_path):
     finally:
         spark.conf.set(limit, before)
     assert "strategy=broadcast" in next(line for line in plan.splitlines() if "Join" in line)
+
+
+def test_scheduled_runs_read_the_feed_once(spark, tmp_path, monkeypatch):
+    reads, rows = [], Feed.rows.fget
+    monkeypatch.setattr(Feed, "rows", property(lambda feed: reads.append(1) or rows(feed)))
+    counts = []
+    for many in (2, 40):
+        modes = ["append", "replace_dates", "append"]
+        data = made_feed(spark, tmp_path / f"feed-{many}", [("runs.dated", n // 20 + 1, modes[n % 3]) for n in range(many)])
+        before = len(reads)
+        found = schedule.scheduled_runs(spark, data, root=f"{tmp_path}/lake-{many}").collect()
+        counts.append(len(reads) - before)
+    assert counts[0] == counts[1] and len({r.run_day for r in found}) == 3
