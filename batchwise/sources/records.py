@@ -6,6 +6,9 @@ as it came. Query one by its name, for example ``kept['attempt']``. New fields n
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +21,15 @@ DECLARED = {
 }
 
 
+#: Types of a variant's schema by their first word; all others are numbers.
+TYPES = {"STRING": "text", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "list", "OBJECT": "object"}
+
+
 def field_type(value: Column) -> Column:
     """'text', 'number', 'boolean', 'list', 'object' or 'null' for a variant value."""
-    found = F.schema_of_variant(value)
-    return (
-        F.when(found == "STRING", "text").when(found == "BOOLEAN", "boolean").when(found == "VOID", "null")
-        .when(found.startswith("ARRAY"), "list").when(found.startswith("OBJECT"), "object").otherwise("number")
-    )
+    types = F.create_map(*[F.lit(word) for pair in TYPES.items() for word in pair])
+    # The schema is named once only: it takes far longer to find than the type's name.
+    return F.coalesce(types[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
 def load_records(records: DataFrame, record: str = "record") -> DataFrame:
@@ -38,13 +43,14 @@ def load_records(records: DataFrame, record: str = "record") -> DataFrame:
     taken = {}
     for name, (arrives, stored) in DECLARED.items():
         field = F.col("_fields")[name]
-        value = F.try_variant_get(field, "$", stored)
+        # A text is cast as a column, which is faster than a cast inside each variant.
+        value = F.try_variant_get(field, "$", "string").try_cast(stored) if arrives == "text" else F.try_variant_get(field, "$", stored)
         if stored == "long":
             value = F.when(F.try_variant_get(field, "$", "double") == value, value)
         taken[name] = F.when(field_type(field) == arrives, value)
     columns = given.select("*", *[value.alias(f"_{name}") for name, value in taken.items()])
-    stored = F.array_compact(F.array(*[F.when(F.col(f"_{name}").isNotNull(), F.lit(name)) for name in DECLARED]))
-    kept = F.map_filter("_fields", lambda name, _: ~F.array_contains(stored, name))
+    # Plain comparisons, as a list of the stored fields would be made anew for every field of every record.
+    kept = F.map_filter("_fields", lambda field, _: ~reduce(or_, [(field == name) & F.col(f"_{name}").isNotNull() for name in DECLARED]))
     others = [c for c in records.columns if c != record]
     return columns.select(
         *others, *[F.col(f"_{name}").alias(name) for name in DECLARED], kept.alias("kept"),

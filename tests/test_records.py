@@ -23,3 +23,16 @@ def test_fields_that_do_not_fit_are_kept_as_they_came(spark):
     found = {(row["field"], row["type"]): (row["rows"], row["distinct_values"]) for row in kept_fields(loaded, "table_name").collect()}
     assert found[("colour", "text")] == found[("colour", "number")] == (1, 1)
     assert found[("id", "text")] == found[("id", "number")] == found[("name", "number")] == (1, 1)
+
+
+def test_odd_values_have_one_type_and_are_stored_or_kept(spark):
+    # Values made up for this test: texts that look like numbers, long numbers, and times that are none.
+    fields = {"id": ["1.0", "1e400", "9223372036854775808", '"5"'], "created_at": ['"2024-03-01T10:00:00Z"', '"2024-02-30"', "20240301", "[]"]}
+    texts = [(f'{{"{name}": {value}}}',) for name, values in fields.items() for value in values]
+    loaded = load_records(spark.createDataFrame(texts, "record string"))
+    rows = loaded.selectExpr("id", "CAST(created_at AS string) AS created_at", "size(kept) AS kept").collect()
+    assert [row["id"] for row in rows] == [1] + 7 * [None]
+    assert [row["created_at"] for row in rows] == 4 * [None] + ["2024-03-01 10:00:00"] + 3 * [None]
+    assert [row["kept"] for row in rows] == [0, 1, 1, 1, 0, 1, 1, 1]
+    found = {(row["field"], row["type"]): row["rows"] for row in kept_fields(loaded).collect()}
+    assert found == {("id", "number"): 2, ("id", "text"): 1, ("created_at", "text"): 1, ("created_at", "number"): 1, ("created_at", "list"): 1}
